@@ -1,0 +1,99 @@
+"""Tree ensembles and the Huber fit through pyspark.ml on median-filled features."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.operators import linear
+
+
+def filled(rows: DataFrame, features, fill: np.ndarray) -> DataFrame:
+    """Replace nulls of each feature by its fill value (a train median)."""
+    out = rows
+    for i, c in enumerate(features):
+        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(float(fill[i]))))
+    return out
+
+
+def assemble(rows: DataFrame, features, out: str = "features") -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(rows)
+
+
+def random_forest(
+    trees: int = 150, depth: int = 12, min_leaf: int = 20, seed: int = 0, label: str = "target", max_bins: int = 64
+) -> RandomForestRegressor:
+    """Bagged regression trees; every feature is tried at each split."""
+    return RandomForestRegressor(
+        featuresCol="features",
+        labelCol=label,
+        predictionCol="prediction",
+        numTrees=trees,
+        maxDepth=depth,
+        minInstancesPerNode=min_leaf,
+        featureSubsetStrategy="all",
+        subsamplingRate=1.0,
+        bootstrap=True,
+        maxBins=max_bins,
+        seed=seed,
+    )
+
+
+def boosted_trees(iters: int = 200, seed: int = 42, label: str = "target", depth: int = 5, min_leaf: int = 20) -> GBTRegressor:
+    """Gradient boosting of small regression trees at learning rate 0.1 on squared error."""
+    return GBTRegressor(
+        featuresCol="features",
+        labelCol=label,
+        predictionCol="prediction",
+        maxIter=iters,
+        stepSize=0.1,
+        maxDepth=depth,
+        minInstancesPerNode=min_leaf,
+        maxBins=255,
+        lossType="squared",
+        seed=seed,
+    )
+
+
+def fit_tree_model(estimator, train: DataFrame, features, fill: np.ndarray):
+    """Fit an estimator on median-filled features."""
+    data = assemble(filled(train, features, fill), features)
+    return estimator.fit(data)
+
+
+def predict_tree_model(model, rows: DataFrame, features, fill: np.ndarray, keep=("user_id", "date", "target")) -> DataFrame:
+    """Predictions of a fitted tree model next to the ``keep`` columns of the scored rows."""
+    scored = model.transform(assemble(filled(rows, features, fill), features))
+    return scored.select(*keep, "prediction")
+
+
+def huber_fit(train: DataFrame, fit: linear.LinearFit, label: str = "target", epsilon: float = 1.35, l2: float = 1e-4, max_iter: int = 2000):
+    """Huber regression with a jointly estimated scale on the standardised features of ``fit``.
+
+    Spark's objective is (1/2n) sum(sigma + H(r/sigma) sigma) + (lambda/2)||w||^2; with
+    lambda = 2 * l2 / n it has the minimiser of sum(sigma + H(r/sigma) sigma) + l2 ||w||^2.
+    """
+    n = train.count()
+    cols = [fit.scaled(i).alias(f"s{i}") for i in range(len(fit.features))]
+    data = train.select(F.col(label).cast("double").alias("label"), *cols)
+    data = VectorAssembler(inputCols=[f"s{i}" for i in range(len(cols))], outputCol="features").transform(data)
+    lr = LinearRegression(
+        featuresCol="features",
+        labelCol="label",
+        loss="huber",
+        epsilon=epsilon,
+        regParam=2.0 * l2 / max(n, 1),
+        elasticNetParam=0.0,
+        standardization=False,
+        fitIntercept=True,
+        maxIter=max_iter,
+        tol=1e-9,
+        solver="l-bfgs",
+    )
+    model = lr.fit(data)
+    coef = np.array(model.coefficients.toArray(), dtype=float)
+    return linear.LinearFit(fit.features, fit.fill, fit.mean, fit.scale, coef, float(model.intercept), "huber", l2,
+                            {"scale": float(model.scale)})
