@@ -108,6 +108,19 @@ def moments(tagged: DataFrame, features: list[str], labels: list[str], fills: di
     return out
 
 
+def subset_moments(m: Moments, idx: list[int]) -> Moments:
+    """Moments of a subset of the features (filling is per feature, so subsets are exact)."""
+    ix = np.array(idx, dtype=int)
+    return Moments(
+        m.n,
+        m.sz[ix],
+        m.szz[np.ix_(ix, ix)],
+        {k: v[ix] for k, v in m.szy.items()},
+        dict(m.sy),
+        dict(m.syy),
+    )
+
+
 @dataclass
 class LinearFit:
     """A fitted linear model on standardised, median-filled features."""
@@ -202,6 +215,12 @@ def fit_from_moments(m: Moments, fill: np.ndarray, features: list[str], label: s
     return LinearFit(list(features), fill, mu, sd, w, ybar, kind, alpha)
 
 
+def fit_subset(m: Moments, fill: np.ndarray, all_features: list[str], features, label: str, kind: str, alpha: float = 0.0) -> LinearFit:
+    """Fit a model on a subset of the features whose moments were computed together."""
+    idx = [list(all_features).index(c) for c in features]
+    return fit_from_moments(subset_moments(m, idx), fill[np.array(idx, dtype=int)], list(features), label, kind, alpha)
+
+
 def fit_sets(
     rows: DataFrame,
     features: list[str],
