@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast import spec
 from panelcast.operators import diagnostics, linear
 from panelcast.plans.common import panel_rows, scored, train_test
+from panelcast.plans.sqltext import SAVED_CTE, corr_expr
 from panelcast.plans.modelling import final_model_scores
 
 
@@ -60,3 +61,15 @@ def mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
     _, test = train_test(saved_rows(spark, data_dir))
     return diagnostics.mean_reversion(test, 12)
+
+
+# ---------------------------------------------------------------- the same rules in DuckDB SQL
+
+_PROBS = ", ".join(repr(i / 12) for i in range(13))
+MEAN_REVERSION_SQL = f"""
+WITH {SAVED_CTE}, te AS (SELECT * FROM fr WHERE split = 'test'),
+e AS (SELECT list_sort(list_distinct(quantile_cont(sym_mean, [{_PROBS}]))) AS edges FROM te),
+b AS (SELECT te.*, CAST(len(list_filter(edges[2:len(edges) - 1], lambda x: x < sym_mean)) AS INTEGER) AS bin FROM te, e)
+SELECT bin, count(*) AS n, avg(sym_mean) AS today_mean, avg(delta) AS delta_mean,
+       (SELECT {corr_expr('sym_mean', 'delta')} FROM te) AS corr
+FROM b GROUP BY bin ORDER BY bin"""

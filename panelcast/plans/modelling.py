@@ -13,6 +13,7 @@ from panelcast import spec
 from panelcast.functions.stats import sample_sd
 from panelcast.operators import features, linear, metrics, trees, validation
 from panelcast.plans.common import saved_rows, scored, train_test, train_with_folds
+from panelcast.plans.sqltext import PANEL_ROWS_CTE, SAVED_CTE
 from panelcast.sources.io import read_feature_rows, read_panel, write_table
 
 KEYS = ["user_id", "date"]
@@ -412,3 +413,41 @@ def skill_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_mae", "baseline_mae",
         (F.col("model_rmse") < F.col("baseline_rmse")).alias("beats_baseline"),
     )
+
+
+# ---------------------------------------------------------------- the same rules in DuckDB SQL
+
+MAKE_FEATURE_SPLITS_SQL = f"""
+WITH {PANEL_ROWS_CTE}
+SELECT user_id, date, split, target, sym_mean, lag1_sym, lag2_sym, lag3_sym, roll3_sym, sym_count, cond_mean,
+       treat_count, food_count, tag_count, temperature_max, temperature_min, humidity, pressure, precip_intensity, age, dow
+FROM mr"""
+
+LOAD_SAVED_SPLITS_SQL = f"""
+WITH {SAVED_CTE}
+SELECT user_id, date, split, sym_trend, log1p_sym_count, delta,
+       CAST(CASE WHEN delta > 0.25 THEN 1 WHEN delta < -0.25 THEN -1 ELSE 0 END AS INTEGER) AS direction
+FROM fr"""
+
+SPLIT_SUMMARY_SQL = f"""
+WITH {SAVED_CTE},
+d AS (SELECT split, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM feature_rows) x
+      JOIN (SELECT DISTINCT user_id, date, split FROM fr) y USING (user_id, date) GROUP BY split)
+SELECT fr.split, count(*) AS n_rows, count(DISTINCT user_id) AS n_users, min(date) AS first_date, max(date) AS last_date,
+       avg(target) AS target_mean, CASE WHEN count(target) >= 2 THEN stddev_samp(target) END AS target_sd,
+       count(*) - any_value(d.n_distinct) AS dup_rows, count(*) > 100 AS enough
+FROM fr JOIN d USING (split) GROUP BY fr.split"""
+
+PERSISTENCE_BASELINE_SQL = f"""
+WITH {SAVED_CTE}
+SELECT split, count(*) AS n, sqrt(avg((target - sym_mean) ^ 2)) AS rmse, avg(abs(target - sym_mean)) AS mae,
+       CASE WHEN var_pop(target) > 0 THEN 1 - avg((target - sym_mean) ^ 2) / var_pop(target) END AS r2
+FROM fr GROUP BY split"""
+
+GROUP_FOLDS_SQL = f"""
+WITH {SAVED_CTE},
+u AS (SELECT user_id, count(*) AS n_rows FROM tr GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY n_rows DESC, user_id) - 1 AS p FROM u)
+SELECT user_id,
+       CAST(CASE WHEN (p // 5) % 2 = 0 THEN p % 5 ELSE 4 - p % 5 END AS INTEGER) AS fold, n_rows
+FROM r"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast import spec
 from panelcast.functions.parse import parse_day
 from panelcast.operators import profile
+from panelcast.plans.sqltext import day, num, trunc_long
 from panelcast.sources.io import read_checkins, read_panel
 
 
@@ -205,3 +206,114 @@ def profile_log(spark: SparkSession, data_dir: str, as_of: _dt.date = spec.PROFI
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- the same rules in DuckDB SQL
+
+LOG_OVERVIEW_SQL = """
+SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT country) AS n_countries FROM checkins"""
+
+LOG_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS null_count, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL OR {c} = '') / count(*) AS null_pct FROM checkins"
+    for c in spec.RAW_COLUMNS
+)
+
+_PANEL_COLS = list(spec.PANEL_COLUMNS)
+PANEL_NULL_PROFILE_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_pct FROM user_days"
+    for c in _PANEL_COLS
+) + "\n) WHERE null_count > 0 ORDER BY null_pct DESC, column_name"
+
+CATEGORY_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT 'trackable_type' AS column_name, trackable_type AS value, count(*) AS n FROM checkins WHERE trackable_type IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'sex', sex, count(*) FROM checkins WHERE sex IS NOT NULL GROUP BY 2
+) ORDER BY column_name, n DESC, value"""
+
+
+def _discrete_sql(values_sql: str, cast: str) -> str:
+    qs = ", ".join(
+        f"CAST(quantile_disc(v, {p}) AS {cast}) AS {n}"
+        for p, n in ((0.05, "p5"), (0.25, "p25"), (0.5, "median"), (0.75, "p75"), (0.95, "p95"))
+    )
+    return (
+        f"SELECT count(v) AS n, CAST(min(v) AS {cast}) AS min, {qs}, CAST(max(v) AS {cast}) AS max, avg(v) AS mean "
+        f"FROM ({values_sql}) WHERE v IS NOT NULL"
+    )
+
+
+AGE_SUMMARY_SQL = _discrete_sql(f"SELECT {trunc_long(num('age'))} AS v FROM checkins", "BIGINT")
+SYMPTOM_VALUE_SUMMARY_SQL = _discrete_sql(
+    f"SELECT {num('trackable_value')} AS v FROM checkins WHERE trackable_type = 'Symptom'", "DOUBLE"
+)
+
+AGE_RANGE_VIOLATIONS_SQL = f"""
+SELECT count(*) FILTER (WHERE a > 120) AS over_120, count(*) FILTER (WHERE a < 0) AS negative,
+       count(*) FILTER (WHERE a <= 1) AS at_most_1
+FROM (SELECT {trunc_long(num('age'))} AS a FROM checkins)"""
+
+PANEL_AGE_CHECK_SQL = """
+SELECT min(age) AS min_age, max(age) AS max_age,
+       count(*) FILTER (WHERE age < 5 OR age > 120) AS outside_rows, count(*) FILTER (WHERE age IS NULL) AS null_rows
+FROM user_days"""
+
+DATE_COVERAGE_SQL = f"""
+SELECT min(d) AS first_date, max(d) AS last_date, count(*) FILTER (WHERE d > DATE '2019-12-31') AS future_rows,
+       count(DISTINCT strftime(d, '%Y-%m')) AS active_months
+FROM (SELECT {day('checkin_date')} AS d FROM checkins) WHERE d IS NOT NULL"""
+
+MONTHLY_VOLUME_SQL = f"""
+WITH m AS (
+  SELECT strftime(d, '%Y-%m') AS month, count(*) AS n_rows
+  FROM (SELECT {day('checkin_date')} AS d FROM checkins) WHERE d IS NOT NULL GROUP BY 1
+), r AS (SELECT *, row_number() OVER (ORDER BY month) AS a, row_number() OVER (ORDER BY month DESC) AS b FROM m)
+SELECT month, n_rows FROM r WHERE a <= 6 OR b <= 6 ORDER BY month"""
+
+PANEL_MONTHLY_VOLUME_SQL = """
+SELECT strftime(date, '%Y-%m') AS month, count(*) AS n_rows FROM user_days GROUP BY 1 ORDER BY 1"""
+
+SYMPTOM_VALUE_FREQUENCIES_SQL = f"""
+SELECT round_even(v, 2) AS value, count(*) AS n
+FROM (SELECT {num('trackable_value')} AS v FROM checkins WHERE trackable_type = 'Symptom')
+WHERE v IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+NUMERIC_STATS_BY_TYPE_SQL = f"""
+SELECT coalesce(trackable_type, '<null>') AS trackable_type, count(*) AS n, min(v) AS min, max(v) AS max,
+       count(*) FILTER (WHERE v < 0) AS negatives, count(*) FILTER (WHERE v = 0) AS zeros,
+       count(*) FILTER (WHERE v > 4) AS above_4, avg(v) AS mean
+FROM (SELECT trackable_type, {num('trackable_value')} AS v FROM checkins) WHERE v IS NOT NULL GROUP BY 1"""
+
+NON_NUMERIC_BY_TYPE_SQL = f"""
+SELECT coalesce(trackable_type, '<null>') AS trackable_type, count(*) AS n FROM checkins
+WHERE trackable_value IS NOT NULL AND trackable_value <> '' AND {num('trackable_value')} IS NULL GROUP BY 1"""
+
+NAME_CARDINALITY_SQL = """
+SELECT trackable_type, count(DISTINCT trackable_name) AS n_names FROM checkins WHERE trackable_type IS NOT NULL GROUP BY 1"""
+
+CONDITION_PREVALENCE_SQL = """
+WITH c AS (SELECT * FROM checkins WHERE trackable_type = 'Condition'),
+t AS (SELECT trackable_name, count(DISTINCT user_id) AS n_users FROM c GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n_users DESC, trackable_name) AS INTEGER) AS rank, trackable_name, n_users,
+       (SELECT count(DISTINCT user_id) FROM c) AS users_any
+FROM t ORDER BY n_users DESC, trackable_name LIMIT 15"""
+
+CONDITION_COOCCURRENCE_SQL = """
+WITH c AS (SELECT * FROM checkins WHERE trackable_type = 'Condition'),
+t AS (SELECT trackable_name, count(DISTINCT user_id) AS n_users FROM c GROUP BY 1 ORDER BY n_users DESC, trackable_name LIMIT 15),
+s AS (SELECT DISTINCT user_id, trackable_name AS name FROM c WHERE trackable_name IN (SELECT trackable_name FROM t)),
+p AS (SELECT a.name || ' + ' || b.name AS pair, count(*) AS n_users FROM s a JOIN s b ON a.user_id = b.user_id AND a.name < b.name GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n_users DESC, pair) AS INTEGER) AS rank, pair, n_users
+FROM p ORDER BY n_users DESC, pair LIMIT 15"""
+
+TOP_COUNTRIES_SQL = """
+SELECT country, count(*) AS n_rows FROM checkins WHERE country IS NOT NULL GROUP BY 1 ORDER BY n_rows DESC, country LIMIT 20"""
+
+TOP_NAMES_BY_TYPE_SQL = """
+WITH c AS (
+  SELECT trackable_type, trackable_name, count(*) AS n_rows FROM checkins
+  WHERE trackable_type IN ('Symptom', 'Condition', 'Treatment', 'Food', 'Tag', 'Weather') GROUP BY 1, 2
+), r AS (SELECT *, row_number() OVER (PARTITION BY trackable_type ORDER BY n_rows DESC, trackable_name) AS rk FROM c)
+SELECT trackable_type, CAST(rk AS INTEGER) AS rank, trackable_name, n_rows FROM r WHERE rk <= 15"""
