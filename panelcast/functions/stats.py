@@ -11,12 +11,20 @@ def _col(c: str | Column) -> Column:
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
-    """Pairwise-complete Pearson r; null when either side is constant or fewer than two pairs."""
+    """Pairwise-complete Pearson r; null when either side is constant or fewer than two pairs.
+
+    Constancy is tested exactly (minimum equals maximum on the pair's rows), because
+    the running sums of squares of a constant such as 3.3 are not exactly zero.
+    """
     x, y = _col(x), _col(y)
+    both = x.isNotNull() & y.isNotNull()
+    xs, ys = F.when(both, x), F.when(both, y)
+    varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
     sxy = F.regr_sxy(y, x)
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
-    return F.when(F.regr_count(y, x) >= 2, F.try_divide(sxy, F.sqrt(sxx * syy)))
+    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    return F.when((F.regr_count(y, x) >= 2) & varies, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def pair_count(x: str | Column, y: str | Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.bins import equal_width_bin
+from panelcast.operators.crossprod import pairwise_correlation
 from panelcast.functions.stats import adjusted_skew, pair_count, pearson, sample_sd
 
 
@@ -81,19 +82,12 @@ def target_correlation(df: DataFrame, cols, target: str = "target") -> DataFrame
 
 
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
-    """Pairwise-complete Pearson matrix as (a, b, r), diagonal included, from p(p+1)/2 aggregates."""
-    cols = list(cols)
-    aggs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs.append(pearson(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"r{i}_{j}"))
-    wide = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"r{lo}_{hi}").alias("r")))
-    return _explode_structs(wide, entries)
+    """Pairwise-complete Pearson matrix as (a, b, r), diagonal included.
+
+    Computed from per-partition masked cross-products (see ``crossprod``), one pass
+    over the rows whatever the number of pairs.
+    """
+    return pairwise_correlation(df, cols)
 
 
 def collinear_pairs(matrix: DataFrame, cols, threshold: float = 0.8) -> DataFrame:

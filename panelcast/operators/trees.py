@@ -24,9 +24,13 @@ def assemble(rows: DataFrame, features, out: str = "features") -> DataFrame:
 
 
 def random_forest(
-    trees: int = 150, depth: int = 12, min_leaf: int = 20, seed: int = 0, label: str = "target", max_bins: int = 64
+    trees: int = 150, depth: int = 12, min_leaf: int = 20, seed: int = 0, label: str = "target", max_bins: int = 32
 ) -> RandomForestRegressor:
-    """Bagged regression trees; every feature is tried at each split."""
+    """Bagged regression trees; every feature is tried at each split.
+
+    Node ids are cached between levels, and each task's split statistics are held to
+    a fixed budget so that many concurrent tasks fit in executor memory.
+    """
     return RandomForestRegressor(
         featuresCol="features",
         labelCol=label,
@@ -38,6 +42,8 @@ def random_forest(
         subsamplingRate=1.0,
         bootstrap=True,
         maxBins=max_bins,
+        maxMemoryInMB=64,
+        cacheNodeIds=True,
         seed=seed,
     )
 
@@ -54,13 +60,25 @@ def boosted_trees(iters: int = 200, seed: int = 42, label: str = "target", depth
         minInstancesPerNode=min_leaf,
         maxBins=255,
         lossType="squared",
+        cacheNodeIds=True,
+        maxMemoryInMB=64,
         seed=seed,
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition to the cluster's parallelism when the input has fewer partitions.
+
+    Tree growing runs one task per partition at every level, so a small input read
+    from one file would otherwise train on a single core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def fit_tree_model(estimator, train: DataFrame, features, fill: np.ndarray):
     """Fit an estimator on median-filled features."""
-    data = assemble(filled(train, features, fill), features)
+    data = spread(assemble(filled(train, features, fill), features))
     return estimator.fit(data)
 
 

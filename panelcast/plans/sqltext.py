@@ -111,9 +111,14 @@ fr AS (
 
 def corr_expr(a: str, b: str) -> str:
     """Pairwise-complete Pearson r, NULL when undefined."""
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    varies = (
+        f"min({a}) FILTER (WHERE {both}) < max({a}) FILTER (WHERE {both}) AND "
+        f"min({b}) FILTER (WHERE {both}) < max({b}) FILTER (WHERE {both})"
+    )
     return (
-        f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
-        f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END"
+        f"CASE WHEN regr_count({b}, {a}) >= 2 AND {varies} "
+        f"THEN greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})))) END"
     )
 
 

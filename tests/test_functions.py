@@ -73,3 +73,36 @@ def test_normal_quantile_matches_python(spark):
     assert df.select(normal_quantile(F.lit(0.0))).first()[0] is None
     assert not any(math.isnan(z) for z in got)
     assert np.all(np.diff(got) > 0)
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_crossproduct_correlation_matches_aggregate(spark, seed):
+    from panelcast.operators.crossprod import pairwise_correlation
+
+    rng = np.random.default_rng(seed)
+    n = 300
+    a = rng.normal(1000, 5, n)
+    b = 0.5 * a + rng.normal(0, 1, n)
+    c = np.full(n, 3.3)                      # constant everywhere
+    d = np.where(np.arange(n) < 150, 7.1, rng.normal(0, 1, n))  # constant where e is present
+    e = rng.normal(0, 1, n)
+    cols = {"a": a, "b": b, "c": c, "d": d, "e": e}
+    for k, v in cols.items():
+        v[rng.random(n) < 0.2] = np.nan
+    cols["e"][150:] = np.nan
+    cols["f"] = np.full(n, np.nan)           # never present
+    rows = [tuple(None if np.isnan(cols[k][i]) else float(cols[k][i]) for k in cols) for i in range(n)]
+    df = spark.createDataFrame(rows, ", ".join(f"{k} double" for k in cols)).repartition(4)
+    got = {(r["a"], r["b"]): r["r"] for r in pairwise_correlation(df, list(cols)).collect()}
+    names = list(cols)
+    agg = df.agg(*[pearson(x, y).alias(f"{x}_{y}") for x in names for y in names]).first()
+    for x in names:
+        for y in names:
+            m = ~np.isnan(cols[x]) & ~np.isnan(cols[y])
+            u, v = cols[x][m], cols[y][m]
+            if m.sum() < 2 or np.ptp(u) == 0 or np.ptp(v) == 0:
+                assert got[(x, y)] is None and agg[f"{x}_{y}"] is None, (x, y)
+            else:
+                exp = float(np.corrcoef(u, v)[0, 1])
+                assert got[(x, y)] == pytest.approx(exp, abs=1e-9), (x, y)
+                assert agg[f"{x}_{y}"] == pytest.approx(exp, abs=1e-9), (x, y)
