@@ -49,13 +49,16 @@ def modelling_rows(panel: DataFrame, cutoff: _dt.date = spec.CUTOFF, keep: tuple
     """Feature rows from a daily panel: lags, trailing mean, weekday and next-day target.
 
     Exact repeated panel rows count once. Lags, the trailing mean and the target share
-    one window (partitioned by person, ordered by day), so the panel is sorted once.
+    one window (partitioned by person, ordered by day), so the panel is shuffled and
+    sorted once.
     Rows need both today's mean and tomorrow's target, and that filter runs after the
     windows so that dropped days still fill lag slots.
     """
     w = _by_user()
     nxt = F.lead("date", 1).over(w)
-    rows = panel.distinct().select(
+    # Hash-partitioning by person satisfies both the exact-repeat removal and the
+    # window, so the panel is shuffled once. A person holds at most a few rows per day.
+    rows = panel.repartition("user_id").distinct().select(
         "*",
         F.when(nxt == F.date_add(F.col("date"), 1), F.lead("sym_mean", 1).over(w)).alias("target"),
         F.lag("sym_mean", 1).over(w).alias("lag1_sym"),
