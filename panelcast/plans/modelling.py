@@ -243,15 +243,19 @@ def boosted_trees_next_day(spark: SparkSession, data_dir: str, iters: int = 200,
     train, test = train_test(saved_rows(spark, data_dir))
     feats = list(spec.SCRIPT)
     fill = linear.fill_values(linear.tag_training_sets(train, None), feats)[linear.ALL]
-    est = trees.boosted_trees(iters, spec.SEED)
-    if train.count() > early_stop_rows:
-        train = train.withColumn("is_val", F.rand(spec.SEED) < 0.1)
-        est = est.setValidationIndicatorCol("is_val").setValidationTol(1e-7)
-    model = trees.fit_tree_model(est, train, feats, fill)
+    model = boosted_fit(train, feats, fill, iters, early_stop_rows)
     out = trees.predict_tree_model(model, test, feats, fill)
     return out.withColumn("resid", F.col("target") - F.col("prediction")).select(*SCORED_COLUMNS)
 
 
+def boosted_fit(train: DataFrame, feats, fill, iters: int = 200, early_stop_rows: int = 10000):
+    """Boosted trees on median-filled features; early stopping on a seeded tenth of large inputs."""
+    if train.count() > early_stop_rows:
+        flagged = train.withColumn("is_val", F.rand(spec.SEED) < 0.1)
+        return trees.fit_tree_model(trees.boosted_trees(iters, spec.SEED, validation_col="is_val"), flagged, feats, fill)
+    return trees.fit_tree_model(trees.boosted_trees(iters, spec.SEED), train, feats, fill)
+
+
 def forest_cv_predictions(train_f: DataFrame, feats, depth: int, leaf: int, n_trees: int = 150, workers: int = 5) -> DataFrame:
     """Out-of-fold forest predictions; fold medians are refitted, fold fits run as concurrent jobs."""
     fills = linear.fill_values(linear.tag_training_sets(train_f, "fold", spec.N_FOLDS, include_all=False), feats)
@@ -291,7 +295,7 @@ def _choose(results):
 def forest_grid_search(spark: SparkSession, data_dir: str, n_trees: int = 150) -> DataFrame:
     """Grouped-CV RMSE of the forest over depth {10, 16} x min leaf {20, 50}; the best is marked."""
     train, _ = train_test(saved_rows(spark, data_dir))
-    train_f = train_with_folds(train).cache()
+    train_f = train_with_folds(train)
     res = _grid_scores(train_f, list(spec.MODEL), n_trees)
     best = _choose(res)
     data = [(d, l, res[(d, l)].mean("rmse"), (d, l) == best) for d, l in FOREST_GRID]
@@ -301,7 +305,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, n_trees: int = 150) -
 def forest_importances(spark: SparkSession, data_dir: str, n_trees: int = 150) -> DataFrame:
     """Impurity importances of the tuned forest refitted on all training rows."""
     train, _ = train_test(saved_rows(spark, data_dir))
-    train_f = train_with_folds(train).cache()
+    train_f = train_with_folds(train)
     feats = list(spec.MODEL)
     depth, leaf = _choose(_grid_scores(train_f, feats, n_trees))
     fill = linear.fill_values(linear.tag_training_sets(train, None), feats)[linear.ALL]
@@ -325,7 +329,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str, n_trees: int = 150) ->
 
 def _leaderboard(spark, data_dir, n_trees=150):
     train, test = train_test(saved_rows(spark, data_dir))
-    train_f = train_with_folds(train).cache()
+    train_f = train_with_folds(train)
     feats = list(spec.MODEL)
     fits, sc = _linear_cv_scores(train_f, feats, LINEAR_SPECS)
     grid = _grid_scores(train_f, feats, n_trees)
