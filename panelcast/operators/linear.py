@@ -244,12 +244,36 @@ def fit_linear(rows: DataFrame, features, label: str, kind: str = "ridge", alpha
     return fit_from_moments(mom[ALL], fills[ALL], features, label, kind, alpha)
 
 
+def _by_fold(values: list[float | None], fold: Column) -> Column:
+    """The entry of a small per-fold constant array at the row's fold (null when absent)."""
+    arr = F.array(*[F.lit(None).cast("double") if v is None else F.lit(float(v)) for v in values])
+    return F.element_at(arr, fold + F.lit(1))
+
+
 def fold_prediction(fits: dict[int, LinearFit], fold_col: str = "fold") -> Column:
-    """Out-of-fold prediction: each row scored by the model fitted without its fold."""
-    expr = None
-    for f, fit in sorted(fits.items()):
-        if f == ALL:
+    """Out-of-fold prediction: each row scored by the model fitted without its fold.
+
+    The fold's fill values, weights and intercept are looked up from constant arrays
+    indexed by the row's fold, so the expression grows with the features, not with
+    features times folds.
+    """
+    folds = sorted(f for f in fits if f != ALL)
+    if not folds:
+        return F.lit(None).cast("double")
+    size = max(folds) + 1
+    fold = F.col(fold_col)
+    ok = (fold >= F.lit(0)) & (fold < F.lit(size))
+    first = fits[folds[0]]
+    table = {f: (fits[f].coef / fits[f].scale, fits[f]) for f in folds}
+
+    def per_fold(get) -> list[float | None]:
+        return [float(get(*table[f])) if f in table else None for f in range(size)]
+
+    expr = _by_fold(per_fold(lambda w, fit: fit.intercept - float(np.dot(w, fit.mean))), fold)
+    for i, c in enumerate(first.features):
+        weights = per_fold(lambda w, fit: w[i])
+        if all(v == 0.0 for v in weights if v is not None):
             continue
-        cond = F.col(fold_col) == F.lit(f)
-        expr = F.when(cond, fit.prediction()) if expr is None else expr.when(cond, fit.prediction())
-    return expr
+        z = F.coalesce(F.col(c).cast("double") - _by_fold(per_fold(lambda w, fit: fit.fill[i]), fold), F.lit(0.0))
+        expr = expr + _by_fold(weights, fold) * z
+    return F.when(ok, expr)

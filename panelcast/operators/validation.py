@@ -54,9 +54,12 @@ class FoldScores:
 
 def score_by_fold(rows: DataFrame, actual: Column, preds: dict[str, Column], fold_col: str = "fold") -> dict[str, FoldScores]:
     """Score several prediction columns per fold in a single aggregate pass."""
+    # Predictions become plain columns first, so each appears once in the plan.
+    rows = rows.select(fold_col, actual.alias("_y"), *[p.alias(f"_p{i}") for i, p in enumerate(preds.values())])
+    actual = F.col("_y")
     aggs = [F.count(F.lit(1)).alias("n")]
-    for i, (_, p) in enumerate(preds.items()):
-        e = actual - p
+    for i in range(len(preds)):
+        e = actual - F.col(f"_p{i}")
         vp = F.var_pop(actual)
         aggs += [
             F.sqrt(F.avg(e * e)).alias(f"rmse{i}"),
