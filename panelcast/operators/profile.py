@@ -243,9 +243,8 @@ def item_cooccurrence(log: DataFrame, top_names: list[str], type_name: str = spe
     if len(names) < 2:
         spark = log.sparkSession
         return spark.createDataFrame([], "rank int, pair string, n_users bigint")
-    bit = F.lit(0).cast("long")
-    for i, nm in enumerate(names):
-        bit = F.when(F.col("trackable_name") == F.lit(nm), F.lit(1 << i).cast("long")).otherwise(bit)
+    pos = F.call_function("array_position", F.array(*[F.lit(nm) for nm in names]), F.col("trackable_name"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (pos - 1).cast("int"))
     masks = (
         log.filter((F.col("trackable_type") == type_name) & F.col("trackable_name").isin(*names))
         .groupBy("user_id")
@@ -254,19 +253,20 @@ def item_cooccurrence(log: DataFrame, top_names: list[str], type_name: str = spe
         .agg(F.count(F.lit(1)).alias("n"))
     )
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
-    aggs = []
-    for i, j in pairs:
-        both = (1 << i) | (1 << j)
-        aggs.append(
-            F.coalesce(F.sum(F.when((F.col("mask").bitwiseAND(F.lit(both)) == F.lit(both)), F.col("n"))), F.lit(0)).alias(f"p{i}_{j}")
-        )
-    wide = masks.agg(*aggs)
-    entries = [
-        F.struct(F.lit(f"{names[i]} + {names[j]}").alias("pair"), F.col(f"p{i}_{j}").alias("n_users"))
-        for i, j in pairs
-    ]
-    long = wide.select(F.explode(F.array(*entries)).alias("e")).select("e.pair", "e.n_users")
-    long = long.filter(F.col("n_users") > 0)
+    # One aggregate: an array of masked sums, one per pair, in pair order. The pair
+    # labels stay out of the SQL text and are attached through a small keyed table.
+    sums = ", ".join(f"coalesce(sum(if((mask & {(1 << i) | (1 << j)}) = {(1 << i) | (1 << j)}, n, 0)), 0)" for i, j in pairs)
+    wide = masks.agg(F.expr(f"array({sums})").alias("c"))
+    spark = log.sparkSession
+    labels = spark.createDataFrame(
+        [(idx, f"{names[i]} + {names[j]}") for idx, (i, j) in enumerate(pairs)], "idx int, pair string"
+    )
+    long = (
+        wide.select(F.posexplode("c").alias("idx", "n_users"))
+        .join(F.broadcast(labels), "idx")
+        .select("pair", "n_users")
+        .filter(F.col("n_users") > 0)
+    )
     w = Window.orderBy(F.col("n_users").desc(), F.col("pair"))
     return (
         long.orderBy(F.col("n_users").desc(), F.col("pair"))

@@ -29,7 +29,8 @@ def random_forest(
     """Bagged regression trees; every feature is tried at each split.
 
     Node ids are cached between levels, and each task's split statistics are held to
-    a fixed budget so that many concurrent tasks fit in executor memory.
+    a fixed budget (256 MB) so that many concurrent tasks fit in executor memory
+    while each pass over the rows still grows thousands of nodes.
     """
     return RandomForestRegressor(
         featuresCol="features",
@@ -42,7 +43,7 @@ def random_forest(
         subsamplingRate=1.0,
         bootstrap=True,
         maxBins=max_bins,
-        maxMemoryInMB=64,
+        maxMemoryInMB=256,
         cacheNodeIds=True,
         seed=seed,
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.functions.parse import parse_day
-from panelcast.operators import profile
+from panelcast.operators import log_profile, profile
 from panelcast.plans.sqltext import day, num, trunc_long
 from panelcast.sources.io import read_checkins, read_panel
 
@@ -155,56 +155,44 @@ def profile_log(spark: SparkSession, data_dir: str, as_of: _dt.date = spec.PROFI
     Sections: overview, nulls, categories, age and symptom summaries, age violations,
     date coverage, monthly volume, symptom frequencies, per-type numeric statistics,
     non-numeric counts, name cardinality, top countries, top names, condition
-    prevalence and co-occurrence. Every section is a small aggregate of the same log.
+    prevalence and co-occurrence. The log is read and shuffled once, into a
+    grouping-sets table that every section then queries.
     """
-    log = read_checkins(spark, data_dir)
-
-    def melt(df: DataFrame, section: str, key_col: str | None, metrics: list[str]) -> DataFrame:
-        key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
-        entries = [
-            F.struct(
-                F.lit(section).alias("section"),
-                key.alias("key"),
-                F.lit(m).alias("metric"),
-                F.col(m).cast("double").alias("value"),
-                F.lit(None).cast("string").alias("text"),
-            )
-            for m in metrics
-        ]
-        return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-
-    cov = profile.date_coverage(log, as_of).select(
-        F.date_format("first_date", "yyyy-MM-dd").alias("first_date"),
-        F.date_format("last_date", "yyyy-MM-dd").alias("last_date"),
-        "future_rows", "active_months",
-    )
-    cov_text = cov.select(F.explode(F.array(
-        F.struct(F.lit("date_coverage").alias("section"), F.lit(None).cast("string").alias("key"), F.lit("first_date").alias("metric"), F.lit(None).cast("double").alias("value"), F.col("first_date").alias("text")),
-        F.struct(F.lit("date_coverage").alias("section"), F.lit(None).cast("string").alias("key"), F.lit("last_date").alias("metric"), F.lit(None).cast("double").alias("value"), F.col("last_date").alias("text")),
-    )).alias("e")).select("e.*")
-    top = [r["trackable_name"] for r in profile.item_prevalence(log, spec.CONDITION, k).collect()]
+    counts = log_profile.materialised_counts(read_checkins(spark, data_dir), as_of)
+    sec = log_profile.sections(counts, k)
+    melt = log_profile.melt
+    cov = sec["date_coverage"]
+    text = [
+        F.struct(F.lit("date_coverage").alias("section"), F.lit(None).cast("string").alias("key"),
+                 F.lit(m).alias("metric"), F.lit(None).cast("double").alias("value"),
+                 F.date_format(m, "yyyy-MM-dd").alias("text"))
+        for m in ("first_date", "last_date")
+    ]
     parts = [
-        melt(profile.log_overview(log), "overview", None, ["n_rows", "n_users", "n_countries"]),
-        melt(profile.null_profile(log, spec.RAW_COLUMNS, empty_is_null=True), "nulls", "column_name", ["null_count", "null_pct"]),
-        melt(profile.category_counts(log).withColumn("k", F.concat_ws(":", "column_name", "value")), "categories", "k", ["n"]),
-        melt(profile.age_summary(log), "age_summary", None, ["n", "min", "p5", "p25", "median", "p75", "p95", "max", "mean"]),
-        melt(profile.symptom_value_summary(log), "symptom_value_summary", None, ["n", "min", "p5", "p25", "median", "p75", "p95", "max", "mean"]),
-        melt(profile.age_range_violations(log), "age_violations", None, ["over_120", "negative", "at_most_1"]),
+        melt(sec["overview"], "overview", None, ["n_rows", "n_users", "n_countries"]),
+        melt(sec["nulls"], "nulls", F.col("column_name"), ["null_count", "null_pct"]),
+        melt(sec["categories"], "categories", F.concat_ws(":", "column_name", "value"), ["n"]),
+        melt(sec["age_summary"], "age_summary", None, ["n", "min", "p5", "p25", "median", "p75", "p95", "max", "mean"]),
+        melt(sec["symptom_value_summary"], "symptom_value_summary", None,
+             ["n", "min", "p5", "p25", "median", "p75", "p95", "max", "mean"]),
+        melt(sec["age_violations"], "age_violations", None, ["over_120", "negative", "at_most_1"]),
         melt(cov, "date_coverage", None, ["future_rows", "active_months"]),
-        cov_text,
-        melt(profile.monthly_volume(log), "monthly_volume", "month", ["n_rows"]),
-        melt(profile.value_frequencies(log), "symptom_values", "value", ["n"]),
-        melt(profile.numeric_stats_by_type(log), "numeric_by_type", "trackable_type", ["n", "min", "max", "negatives", "zeros", "above_4", "mean"]),
-        melt(profile.non_numeric_by_type(log), "non_numeric_by_type", "trackable_type", ["n"]),
-        melt(profile.name_cardinality(log), "name_cardinality", "trackable_type", ["n_names"]),
-        melt(profile.top_values(log, "country", 20, "n_rows"), "top_countries", "country", ["n_rows"]),
-        melt(profile.top_names_by_type(log, spec.MAIN_TYPES, k).withColumn("k", F.concat_ws(":", "trackable_type", "trackable_name")), "top_names", "k", ["n_rows"]),
-        melt(profile.item_prevalence(log, spec.CONDITION, k), "condition_prevalence", "trackable_name", ["n_users", "users_any"]),
-        melt(profile.item_cooccurrence(log, top, spec.CONDITION, k), "condition_pairs", "pair", ["n_users"]),
+        cov.select(F.inline(F.array(*text))),
+        melt(sec["monthly_volume"], "monthly_volume", F.col("month"), ["n_rows"]),
+        melt(sec["symptom_values"], "symptom_values", F.col("value"), ["n"]),
+        melt(sec["numeric_by_type"], "numeric_by_type", F.col("trackable_type"),
+             ["n", "min", "max", "negatives", "zeros", "above_4", "mean"]),
+        melt(sec["non_numeric_by_type"], "non_numeric_by_type", F.col("trackable_type"), ["n"]),
+        melt(sec["name_cardinality"], "name_cardinality", F.col("trackable_type"), ["n_names"]),
+        melt(sec["top_countries"], "top_countries", F.col("country"), ["n_rows"]),
+        melt(sec["top_names"], "top_names", F.concat_ws(":", "trackable_type", "trackable_name"), ["n_rows"]),
+        melt(sec["condition_prevalence"], "condition_prevalence", F.col("trackable_name"), ["n_users", "users_any"]),
+        melt(sec["condition_pairs"], "condition_pairs", F.col("pair"), ["n_users"]),
     ]
+    # Every part has the same five columns in the same order, so a positional union is exact.
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.union(p)
     return out
 
 
