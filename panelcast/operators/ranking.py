@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.session import checkpoint_root
+from panelcast.session import materialise
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
@@ -16,15 +16,16 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> D
     unique key, so a hot value spreads over many range partitions). Each row's index
     inside its partition comes from the increasing id, whose upper bits are the
     partition; a per-partition count - one small row per partition - gives the offsets,
-    joined back by broadcast. The sorted, tagged rows are checkpointed first so that
-    both uses see the same partitioning even if tasks are retried.
+    joined back by broadcast (one row per partition). The sorted, tagged rows are
+    written once to the checkpoint folder first, so that both uses read the same ids
+    even if tasks are retried.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    tagged = (
-        df.orderBy(*order)
-        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-        .checkpoint(eager=True)
+    tagged = materialise(
+        df.orderBy(*order).select(
+            "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+        ),
+        "positions",
     )
     counts = sorted((r["_pid"], r["n"]) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, run = [], 0

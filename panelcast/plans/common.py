@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.operators import features, linear, validation
-from panelcast.session import checkpoint_root
+from panelcast.session import materialise
 from panelcast.sources.io import read_feature_rows, read_panel
 
 
@@ -22,11 +22,11 @@ def panel_rows(spark: SparkSession, data_dir: str, cutoff: _dt.date = spec.CUTOF
     """Modelling rows rebuilt from the stored panel, with derived columns, materialised once.
 
     The rows come out of a shuffle and a window over the panel; jobs read them several
-    times, so they are checkpointed rather than recomputed for every pass.
+    times, so they are written once to the checkpoint folder rather than recomputed for
+    every pass.
     """
-    checkpoint_root(spark)
     rows = features.modelling_rows(read_panel(spark, data_dir), cutoff, keep=tuple(keep))
-    return features.add_derived(rows, cutoff).checkpoint(eager=True)
+    return materialise(features.add_derived(rows, cutoff), "modelling-rows")
 
 
 def train_test(rows: DataFrame, cutoff: _dt.date = spec.CUTOFF) -> tuple[DataFrame, DataFrame]:
@@ -37,11 +37,10 @@ def train_with_folds(train: DataFrame, k: int = spec.N_FOLDS) -> DataFrame:
     """Training rows with their person-grouped fold, materialised once.
 
     Cross-validation reads these rows several times (medians, moments, scores), so
-    they are checkpointed to the cluster's checkpoint folder: later passes read the
+    they are written to the cluster's checkpoint folder: later passes read the
     stored rows instead of redoing the fold assignment, and lineage stays short.
     """
-    checkpoint_root(train.sparkSession)
-    return validation.with_folds(train, validation.group_folds(train, "user_id", k)).checkpoint(eager=True)
+    return materialise(validation.with_folds(train, validation.group_folds(train, "user_id", k)), "train-folds")
 
 
 def scored(rows: DataFrame, fit: linear.LinearFit, label: str = "target") -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "panelcast", shuffle_partitions: int | None = None) -> SparkSession:
@@ -48,3 +48,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint root for one run's tables and progress."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and return a reader of it.
+
+    This cuts lineage like a checkpoint, but in one job (a checkpoint of an uncached
+    plan computes it twice: once to count, once to write), and the stored table is
+    columnar, so later passes read only the columns and row groups they need. The
+    folder is new for every call and survives the loss of any executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
