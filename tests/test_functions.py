@@ -106,3 +106,22 @@ def test_crossproduct_correlation_matches_aggregate(spark, seed):
                 exp = float(np.corrcoef(u, v)[0, 1])
                 assert got[(x, y)] == pytest.approx(exp, abs=1e-9), (x, y)
                 assert agg[f"{x}_{y}"] == pytest.approx(exp, abs=1e-9), (x, y)
+
+
+def test_materialise_round_trip_in_fresh_folders(spark):
+    import datetime as _dt
+
+    from panelcast.session import checkpoint_root, materialise
+
+    df = spark.createDataFrame(
+        [("a", _dt.date(2019, 1, 1), None, 1), ("b", None, 2.5, None), ("a", _dt.date(2019, 1, 1), None, 1)],
+        "user_id string, date date, x double, n int",
+    )
+    first = materialise(df, "round-trip")
+    second = materialise(df, "round-trip")
+    assert first.schema == df.schema
+    assert sorted(first.collect(), key=str) == sorted(df.collect(), key=str)
+    paths = [f.inputFiles()[0].rsplit("/", 1)[0] for f in (first, second)]
+    assert paths[0] != paths[1]
+    root = checkpoint_root(spark)
+    assert all(root.rstrip("/").split("/")[-1] in p for p in paths)
