@@ -48,3 +48,15 @@ def test_sections_match_standalone_jobs(spark, request, which):
 def test_report_has_every_section(spark, sf0001):
     sections = {r["section"] for r in profiling.profile_log(spark, sf0001).select("section").distinct().collect()}
     assert {"overview", "nulls", "categories", "age_summary", "date_coverage", "top_names", "condition_pairs"} <= sections
+
+
+def test_empty_log_gives_zero_counts(spark):
+    from panelcast.sources.io import CHECKIN_SCHEMA
+
+    empty = spark.createDataFrame([], CHECKIN_SCHEMA)
+    sec = log_profile.sections(log_profile.materialised_counts(empty))
+    overview = sec["overview"].collect()
+    assert [tuple(r) for r in overview] == [(0, 0, 0)]
+    cov = sec["date_coverage"].collect()
+    assert len(cov) == 1 and cov[0]["future_rows"] == 0 and cov[0]["active_months"] == 0
+    assert sec["top_names"].count() == 0 and sec["condition_pairs"].count() == 0
