@@ -66,7 +66,8 @@ def score_by_fold(rows: DataFrame, actual: Column, preds: dict[str, Column], fol
             F.avg(F.abs(e)).alias(f"mae{i}"),
             F.when(vp > 0, F.lit(1.0) - F.avg(e * e) / vp).alias(f"r2{i}"),
         ]
-    res = rows.groupBy(fold_col).agg(*aggs).orderBy(fold_col).collect()
+    # One row per fold comes back; ordering them here avoids a sort job in Spark.
+    res = sorted(rows.groupBy(fold_col).agg(*aggs).collect(), key=lambda r: (r[fold_col] is None, r[fold_col]))
     out = {}
     for i, name in enumerate(preds):
         out[name] = FoldScores(
