@@ -1,4 +1,4 @@
-"""What the corpus operators share: the definition of a word, and documents dealt into shards."""
+"""What the corpus operators share: the definition of a word and small helpers on text columns."""
 
 from __future__ import annotations
 
@@ -31,13 +31,3 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 def text_bytes(df: DataFrame, text: str = "text") -> int:
     """Total size of a text column in bytes."""
     return df.agg(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0
-
-
-def shard_count(df: DataFrame, text: str = "text", shard_bytes: int = 16 << 20) -> int:
-    """How many shards of about ``shard_bytes`` of text the documents make."""
-    return max(1, -(-text_bytes(df, text) // shard_bytes))
-
-
-def in_shards(df: DataFrame, n: int, key: str = "doc_id") -> DataFrame:
-    """Add ``shard``: documents dealt by a hash of their id, so that shards are of like size."""
-    return df.withColumn("shard", F.pmod(F.xxhash64(F.lit("shard"), F.col(key)), F.lit(n)).cast("int"))
