@@ -13,8 +13,8 @@ refine it side by side, and their weights are averaged by tokens.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -184,6 +184,13 @@ class Vocabulary:
         return out, np.log10(np.clip(share, 1e-300, 1.0))
 
 
+def _summed(groups: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the rows of each group."""
+    width = rows.shape[1]
+    cells = groups[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), n * width).reshape(n, width).astype(np.float32)
+
+
 class LogBilinear:
     """Context vectors for the two classes before a token, and a vector and a bias for each class to predict."""
 
@@ -216,7 +223,6 @@ class LogBilinear:
         weights = [self.one, self.two, self.out, self.bias]
         squares = [np.full_like(w, 1e-2) for w in weights]
         order = rng.permutation(len(target))
-        eye = np.eye(CLASSES + 1, dtype=np.float32)
         for i in range(0, len(order), BATCH):
             rows = order[i : i + BATCH]
             t, a, b = target[rows], one[rows], two[rows]
@@ -227,11 +233,11 @@ class LogBilinear:
             up = 1 / (1 + np.exp(np.clip(true, -30, 30))) / len(rows)
             down = -1 / (1 + np.exp(-np.clip(false, -30, 30))) / len(rows)
             to_context = up[:, None] * self.out[t] + down @ self.out[drawn]
-            is_t, is_drawn = eye[t, :CLASSES], eye[drawn, :CLASSES]
+            both = np.r_[t, drawn]
             steps = [
-                eye[a].T @ to_context, eye[b].T @ to_context,
-                is_t.T @ (up[:, None] * context) + is_drawn.T @ (down.T @ context),
-                is_t.T @ up + is_drawn.T @ down.sum(0),
+                _summed(a, to_context, CLASSES + 1), _summed(b, to_context, CLASSES + 1),
+                _summed(both, np.r_[up[:, None] * context, down.T @ context], CLASSES),
+                np.bincount(both, np.r_[up, down.sum(0)], CLASSES).astype(np.float32),
             ]
             for w, s, g in zip(weights, squares, steps):
                 s += g * g * len(rows)
@@ -247,6 +253,12 @@ class LogBilinear:
         return out
 
 
+@lru_cache(maxsize=1)
+def _class_table(weights: bytes) -> np.ndarray:
+    """The table of a model, worked out once in each worker process."""
+    return LogBilinear.unpacked(weights).table()
+
+
 def _answered(answers: pa.Table) -> np.ndarray:
     counts = answers.sort_by("part").column("counts").to_pylist()
     return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(c, np.int64) for c in counts)])
@@ -294,7 +306,7 @@ def _score(text: str, vocabulary: Vocabulary, weights: bytes):
         s, counts = Shard.of(table, text), _answered(answers)
         classes, shares = vocabulary.classes(s.hashes, counts)
         target, one, two = s.contexts(classes)
-        model = LogBilinear.unpacked(weights).table()[two, one, target] + shares[s.ids]
+        model = _class_table(weights)[two, one, target] + shares[s.ids]
         n, v = vocabulary.n_tokens, vocabulary.n_types
         base = (np.log10(counts + 1.0) - np.log10(n + v + 1.0))[s.ids]
         starts = np.r_[0, s.ends[:-1]]
