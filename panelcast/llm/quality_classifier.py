@@ -11,7 +11,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.text import without
@@ -80,37 +80,35 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
 
 
-def score_quality(docs: DataFrame, good: Column, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``score``, the probability that a text is good, to each document; the text is dropped.
 
-    ``good`` is true for trusted good texts, false for known bad ones and null where
-    nothing is known; it is read only where ``learn`` holds. The share of good texts is
-    estimated from the rows where it is known; bad texts are used for nothing else. At most ``FITTED_ON``
-    good and as many unlabelled texts are fitted on. Without any good texts there is
-    nothing to learn from, and every score is the estimated share, or a half.
+    ``labels`` has the key and ``good``: true for trusted good texts, false for bad ones.
+    Their mean estimates the share of good texts; bad texts are used for nothing else.
+    At most ``FITTED_ON`` good and as many unlabelled texts are fitted on. Without any
+    good texts there is nothing to learn from, and every score is the estimated share,
+    or a half. Texts are read once and never moved: labels meet their features.
     """
-    docs = without(docs, "score", "features", "_good")
-    known = F.when(F.coalesce(learn, F.lit(False)), good)
-    rows = materialise(features(docs.withColumn("_good", known), text).drop(text), "quality-features")
-    prior = rows.agg(F.avg(F.col("_good").cast("double")).alias("p")).first()["p"]
+    rows = materialise(features(without(docs, "score"), text).drop(text), "quality-features")
+    known = rows.select(key, "features").join(labels.select(key, "good"), key)
+    prior = known.agg(F.avg(F.col("good").cast("double")).alias("p")).first()["p"]
     first = lambda df: np.array([r["features"] for r in df.orderBy(F.xxhash64(key), key).limit(FITTED_ON).select("features").collect()])
-    trusted, unlabelled = first(rows.filter("_good")), first(rows)
+    trusted, unlabelled = first(known.filter("good")), first(rows)
     if not len(trusted):
-        return rows.drop("features", "_good").withColumn("score", F.lit(0.5 if prior is None else float(prior)))
+        return rows.drop("features").withColumn("score", F.lit(0.5 if prior is None else float(prior)))
     mean, spread = unlabelled.mean(0), unlabelled.std(0) + 1e-3
     weights = fit((trusted - mean) / spread, (unlabelled - mean) / spread, min(float(prior), 0.999))
     slopes = weights[:-1] / spread
     z = F.lit(float(weights[-1] - slopes @ mean))
     for i, slope in enumerate(slopes):
         z = z + F.col("features")[i] * F.lit(float(slope))
-    return rows.withColumn("score", 1 / (1 + F.exp(-z))).drop("features", "_good")
+    return rows.withColumn("score", 1 / (1 + F.exp(-z))).drop("features")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document of the whole table; a third of them, by a hash of the id, is held out of learning."""
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", (F.col("quality") == 1).alias("good"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    rows = docs.join(labels, "doc_id", "left").withColumn("held_out", held_out)
-    scored = score_quality(rows, F.col("good"), ~F.col("held_out"))
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", held_out.alias("held_out"), "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).filter(~held_out)
+    scored = score_quality(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

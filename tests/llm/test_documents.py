@@ -174,9 +174,10 @@ def test_word_count_scores(docs):
 def test_quality_classifier_on_held_out_labels(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("good"))
-    rows = quality_classifier.score_quality(docs.join(labels, "doc_id", "left"), F.col("good"), F.col("doc_id") % 3 != 1).collect()
-    tests = [r for r in rows if r["doc_id"] % 3 == 1 and r["good"] is not None]
-    assert sum((r["score"] >= 0.5) == r["good"] for r in tests) >= 0.95 * len(tests)
+    rows = quality_classifier.score_quality(docs, labels.filter("doc_id % 3 <> 1")).collect()
+    good = {r["doc_id"]: r["good"] for r in labels.filter("doc_id % 3 = 1").collect()}
+    tests = [r for r in rows if r["doc_id"] in good]
+    assert sum((r["score"] >= 0.5) == good[r["doc_id"]] for r in tests) >= 0.95 * len(tests)
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
@@ -189,7 +190,7 @@ def test_empty_tables(spark, docs):
     assert simhash.near_duplicates(none).count() == 0
     assert mixing.mix(none, [5, 2, 1]).count() == 0
     assert language_model.score_documents(none, F.lit(True)).count() == 0
-    assert quality_classifier.score_quality(none, F.lit(True), F.lit(True)).count() == 0
+    assert quality_classifier.score_quality(none, none.select("doc_id", F.lit(True).alias("good"))).count() == 0
     assert {r["spans"] is not None and len(r["spans"]) for r in decontamination.find_passages(docs, benchmark).collect()} == {0}
 
 
