@@ -20,7 +20,7 @@ SOURCE_WEIGHTS = [5, 2, 1]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that break no rule of the policy."""
-    return quality_rules.ledger(docs).filter(quality_rules.passes(POLICY)).select(*docs.columns)
+    return quality_rules.keep(docs, POLICY)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

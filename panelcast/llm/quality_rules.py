@@ -70,19 +70,18 @@ def _joined(hashes: Column, by: int) -> Column:
     return F.zip_with(hashes, _shifted(hashes, by), lambda a, b: F.xxhash64(a, b))
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Words covered by windows that are found twice or more, from the hashes of all windows in order.
-
-    Sorting (hash, position) puts equal windows side by side; the positions so found
-    are sorted again, and each adds its window's length less the overlap with the next.
-    """
-    ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+def _repeated_at(ordered: Column) -> Column:
+    """Sorted starts of the windows found twice or more, from (hash, start) in order: equal ones lie side by side."""
     twins = F.zip_with(
         ordered, _shifted(ordered, 1),
         lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>")),
     )
-    at = F.array_sort(F.array_distinct(F.flatten(twins)))
-    gains = F.zip_with(at, _shifted(at, 1), lambda a, b: F.least(F.lit(REPEAT_WINDOW), F.coalesce(b - a, F.lit(REPEAT_WINDOW))))
+    return F.array_sort(F.array_distinct(F.flatten(twins)))
+
+
+def _covered(starts: Column) -> Column:
+    """Words covered by windows with these starts: each adds its length less what the next one covers too."""
+    gains = F.zip_with(starts, _shifted(starts, 1), lambda a, b: F.least(F.lit(REPEAT_WINDOW), F.coalesce(b - a, F.lit(REPEAT_WINDOW))))
     return F.aggregate(gains, F.lit(0).cast("long"), lambda s, x: s + x)
 
 
@@ -94,30 +93,36 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     t = F.coalesce(F.col(text), F.lit(""))
     full_lines = F.filter(F.split(t, "\n"), lambda line: line.rlike(WORD))
-    out = (
-        without(docs, *MEASURES, "_words", "_lines", "_one", "_windows")
-        .withColumn("_words", words(F.col(text)))
-        .withColumn("_lines", full_lines)
-        .withColumn("_one", F.transform("_words", lambda w: F.xxhash64(w)))
-        .withColumn(
-            "_windows",
-            F.slice(_joined(_joined(_joined(F.col("_one"), 1), 2), 4), F.lit(1),
-                    F.greatest(F.size("_one") - (REPEAT_WINDOW - 1), F.lit(0))),
-        )
-    )
-    unrepeated = F.size(F.array_distinct("_windows")) == F.size("_windows")
+    helpers = ["_words", "_lines", "_one", "_two", "_four", "_windows", "_ordered", "_starts"]
+    # Columns of their own, because an expression that is used twice within another is worked out twice.
+    steps = {
+        "_words": words(F.col(text)),
+        "_lines": full_lines,
+        "_one": F.transform("_words", lambda w: F.xxhash64(w)),
+        "_two": _joined(F.col("_one"), 1),
+        "_four": _joined(F.col("_two"), 2),
+        "_windows": F.slice(_joined(F.col("_four"), 4), F.lit(1), F.greatest(F.size("_one") - (REPEAT_WINDOW - 1), F.lit(0))),
+        "_ordered": F.when(
+            F.size(F.array_distinct("_windows")) < F.size("_windows"),
+            F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+        ),
+        "_starts": _repeated_at(F.col("_ordered")),
+    }
+    out = without(docs, *MEASURES, *helpers)
+    for name, step in steps.items():
+        out = out.withColumn(name, step)
     adjacent = F.zip_with("_one", _shifted(F.col("_one"), 1), lambda a, b: a == b)
     values = {
         "n_words": F.size("_words"),
         "word_chars": F.length(F.array_join("_words", "")),
         "n_symbols": F.regexp_count(t, F.lit(r"[#*$%&|<>]")),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": F.when(unrepeated, F.lit(0)).otherwise(_words_in_repeats(F.col("_windows"))),
+        "n_repeat_words": F.coalesce(_covered(F.col("_starts")), F.lit(0)),
         "n_lines": F.size("_lines"),
         "n_adjacent_repeats": F.size(F.filter(adjacent, lambda same: same)),
         "n_exclamations": F.regexp_count(t, F.lit("!")),
     }
-    return out.withColumns({k: v.cast("long") for k, v in values.items()}).drop("_words", "_lines", "_one", "_windows")
+    return out.withColumns({k: v.cast("long") for k, v in values.items()}).drop(*helpers)
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -133,6 +138,16 @@ def passes(policy: str) -> Column:
     return F.col("failed_rules").bitwiseAND(F.lit(policy_mask(policy)).cast("long")) == 0
 
 
+def keep(docs: DataFrame, policy: str, text: str = "text") -> DataFrame:
+    """The documents that break none of the policy's rules, with their columns as they were.
+
+    A filter on the mask alone would be pushed below the measurements, which would then
+    be worked out again for each place that uses them; one on a row number is not.
+    """
+    rows = ledger(docs, text).withColumn("_row", F.monotonically_increasing_id())
+    return rows.filter(passes(policy) & (F.col("_row") >= 0)).select(*docs.columns)
+
+
 def ablation(rows: DataFrame, policy: str) -> DataFrame:
     """What each rule of a policy costs: documents that break it, and those that only it rejects.
 
