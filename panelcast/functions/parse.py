@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 # Accepted number text after trimming spaces: optional sign, digits with at most one
 # decimal point (a leading point is allowed), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Accepted day text, whole string: four-digit year, one- or two-digit month and day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c: str | Column) -> Column:

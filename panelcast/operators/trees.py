@@ -102,7 +102,7 @@ def huber_fit(train: DataFrame, fit: linear.LinearFit, label: str = "target", ep
     """Huber regression with a jointly estimated scale on the standardised features of ``fit``.
 
     Spark's objective is (1/2n) sum(sigma + H(r/sigma) sigma) + (lambda/2)||w||^2; with
-    lambda = 2 * l2 / n it has the minimiser of sum(sigma + H(r/sigma) sigma) + l2 ||w||^2.
+    lambda = l2 / n it has the minimiser of sum(sigma + H(r/sigma) sigma) + l2 ||w||^2.
     """
     n = train.count()
     cols = [fit.scaled(i).alias(f"s{i}") for i in range(len(fit.features))]
@@ -113,7 +113,7 @@ def huber_fit(train: DataFrame, fit: linear.LinearFit, label: str = "target", ep
         labelCol="label",
         loss="huber",
         epsilon=epsilon,
-        regParam=2.0 * l2 / max(n, 1),
+        regParam=l2 / max(n, 1),
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,

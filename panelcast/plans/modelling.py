@@ -235,22 +235,19 @@ def random_forest_next_day(spark: SparkSession, data_dir: str, n_trees: int = 15
     return out.withColumn("resid", F.col("target") - F.col("prediction")).select(*SCORED_COLUMNS)
 
 
-def boosted_trees_next_day(spark: SparkSession, data_dir: str, iters: int = 200, early_stop_rows: int = 10000) -> DataFrame:
-    """Gradient-boosted trees on the median-filled, unscaled script features.
-
-    On large training sets a seeded tenth of the rows is held out for early stopping.
-    """
+def boosted_trees_next_day(spark: SparkSession, data_dir: str, iters: int = 200) -> DataFrame:
+    """Gradient-boosted trees on the median-filled, unscaled script features, fitted on every training row."""
     train, test = train_test(saved_rows(spark, data_dir))
     feats = list(spec.SCRIPT)
     fill = linear.fill_values(linear.tag_training_sets(train, None), feats)[linear.ALL]
-    model = boosted_fit(train, feats, fill, iters, early_stop_rows)
+    model = boosted_fit(train, feats, fill, iters)
     out = trees.predict_tree_model(model, test, feats, fill)
     return out.withColumn("resid", F.col("target") - F.col("prediction")).select(*SCORED_COLUMNS)
 
 
-def boosted_fit(train: DataFrame, feats, fill, iters: int = 200, early_stop_rows: int = 10000):
-    """Boosted trees on median-filled features; early stopping on a seeded tenth of large inputs."""
-    if train.count() > early_stop_rows:
+def boosted_fit(train: DataFrame, feats, fill, iters: int = 200, early_stopping: bool = False):
+    """Boosted trees on median-filled features; ``early_stopping`` holds a seeded tenth of the rows out to decide when."""
+    if early_stopping:
         flagged = train.withColumn("is_val", F.rand(spec.SEED) < 0.1)
         return trees.fit_tree_model(trees.boosted_trees(iters, spec.SEED, validation_col="is_val"), flagged, feats, fill)
     return trees.fit_tree_model(trees.boosted_trees(iters, spec.SEED), train, feats, fill)
