@@ -5,10 +5,11 @@ the data only through first and second moments of the filled features. So every
 here takes two aggregate passes over the rows, whatever the number of models:
 
 1. exact train medians per training set (the fill values);
-2. n, sums, cross-products and label products of the median-centred, filled features.
+2. products of the features, of the marks that say which are present, and of the labels.
 
-Cross-validation folds are handled by tagging each row with every training set it
-belongs to (all of train, and each fold's complement), so one pass serves all folds.
+Training sets that overlap (a fold's complement, all days before a month) are unions of
+disjoint pieces of the rows. The second pass sums each row once, into its piece; a set's
+moments are the sum over its pieces, moved to the set's own fill values afterwards.
 The driver then solves systems of at most (features x features) - model-sized state -
 and predictions are plain column expressions evaluated by the executors.
 """
@@ -18,53 +19,49 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALL = -1  # training-set id of "all training rows"
 
 
-def tag_training_sets(rows: DataFrame, fold_col: str | None = "fold", k: int = 5, include_all: bool = True) -> DataFrame:
-    """Tag rows with the training sets they belong to, one row per (row, set).
+@dataclass(frozen=True)
+class TrainingSets:
+    """Training sets as unions of disjoint pieces of the rows: ``members`` lists each set's pieces."""
+
+    piece: Column
+    members: dict[int, list[int]]
+
+
+def all_rows() -> TrainingSets:
+    """One training set, ALL, that holds every row."""
+    return TrainingSets(F.lit(0), {ALL: [0]})
 
-    Set ALL holds every row; set f holds the rows outside fold f.
-    """
-    if fold_col is None:
-        return rows.withColumn("tset", F.lit(ALL))
-    ids = ([F.lit(ALL)] if include_all else []) + [F.lit(i) for i in range(k)]
-    sets = F.filter(F.array(*ids), lambda s: s != F.col(fold_col))
-    return rows.withColumn("tset", F.explode(sets))
 
+def fold_complements(fold_col: str = "fold", k: int = 5, include_all: bool = True) -> TrainingSets:
+    """Set f holds the rows outside fold f; set ALL, if wanted, holds every row."""
+    members = {f: [g for g in range(k) if g != f] for f in range(k)}
+    return TrainingSets(F.col(fold_col), ({ALL: list(range(k))} if include_all else {}) | members)
 
-def fill_values(tagged: DataFrame, features: list[str], accuracy: int | None = None) -> dict[int, np.ndarray]:
+
+def fill_values(rows: DataFrame, features: list[str], sets: TrainingSets | None = None, accuracy: int | None = None) -> dict[int, np.ndarray]:
     """Per training set, the median of each feature over its non-null values (0 when all are null).
 
     Exact, linearly interpolated medians by default; with ``accuracy`` an approximate
     percentile of bounded memory is used instead.
     """
-    def med(c):
-        x = F.col(c).cast("double")
-        return F.percentile_approx(x, 0.5, accuracy) if accuracy else F.percentile(x, F.lit(0.5))
-
-    rows = (
-        tagged.groupBy("tset")
-        .agg(*[med(c).alias(f"m{i}") for i, c in enumerate(features)])
-        .collect()
-    )
-    out = {}
-    for r in rows:
-        vals = [r[f"m{i}"] for i in range(len(features))]
-        out[int(r["tset"])] = np.array([0.0 if v is None else float(v) for v in vals])
-    return out
+    sets = sets or all_rows()
 
+    def med(c, pieces):
+        x = F.when(F.col("piece").isin(pieces), F.col(c))
+        return F.percentile_approx(x, 0.5, accuracy) if accuracy else F.percentile(x, F.lit(0.5))
 
-def _fill_for_set(feature_idx: int, fills: dict[int, np.ndarray]) -> Column:
-    expr = None
-    for t, m in fills.items():
-        cond = F.col("tset") == F.lit(t)
-        v = F.lit(float(m[feature_idx]))
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return expr
+    values = rows.select(sets.piece.alias("piece"), *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)])
+    row = values.agg(
+        *[med(f"x{i}", pieces).alias(f"m{t}_{i}") for t, pieces in sets.members.items() for i in range(len(features))]
+    ).first()
+    return {t: np.array([row[f"m{t}_{i}"] or 0.0 for i in range(len(features))]) for t in sets.members}
 
 
 @dataclass
@@ -79,32 +76,59 @@ class Moments:
     syy: dict[str, float]
 
 
-def moments(tagged: DataFrame, features: list[str], labels: list[str], fills: dict[int, np.ndarray]) -> dict[int, Moments]:
-    """One aggregate pass giving Moments per training set."""
-    p = len(features)
-    zs = [
-        F.coalesce(F.col(c).cast("double") - _fill_for_set(i, fills), F.lit(0.0)).alias(f"z{i}")
-        for i, c in enumerate(features)
-    ]
-    ys = [F.col(lb).cast("double").alias(f"y{j}") for j, lb in enumerate(labels)]
-    prepared = tagged.select("tset", *zs, *ys)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(f"z{i}").alias(f"s{i}") for i in range(p)]
-    aggs += [F.sum(F.col(f"z{i}") * F.col(f"z{j}")).alias(f"q{i}_{j}") for i in range(p) for j in range(i, p)]
-    for jl in range(len(labels)):
-        aggs += [F.sum(F.col(f"z{i}") * F.col(f"y{jl}")).alias(f"r{i}_{jl}") for i in range(p)]
-        aggs += [F.sum(f"y{jl}").alias(f"sy{jl}"), F.sum(F.col(f"y{jl}") * F.col(f"y{jl}")).alias(f"syy{jl}")]
+def _piece_products(values: DataFrame, p: int, n_labels: int, centre: np.ndarray) -> dict[int, np.ndarray]:
+    """Per piece, the sum over its rows of v v' for v = (centred features, presence marks, labels, 1).
+
+    Each task multiplies whole Arrow batches and hands on one matrix per piece.
+    """
+    size = 2 * p + n_labels + 1
+
+    def products(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            data = batch.to_numpy(dtype=float, na_value=np.nan)
+            x, present = data[:, 1:p + 1], ~np.isnan(data[:, 1:p + 1])
+            v = np.hstack([np.where(present, x - centre, 0.0), present, np.nan_to_num(data[:, p + 1:]), np.ones((len(data), 1))])
+            for piece in np.unique(data[:, 0]):
+                part = v[data[:, 0] == piece]
+                total[int(piece)] = total.get(int(piece), 0.0) + part.T @ part
+        for piece, m in total.items():
+            yield pd.DataFrame({"piece": piece, "cell": np.arange(size * size), "v": m.ravel()})
+
+    out: dict[int, np.ndarray] = {}
+    summed = values.mapInPandas(products, "piece int, cell int, v double").groupBy("piece", "cell").agg(F.sum("v").alias("v"))
+    for r in summed.collect():
+        out.setdefault(r["piece"], np.zeros(size * size))[r["cell"]] = r["v"]
+    return {piece: m.reshape(size, size) for piece, m in out.items()}
+
+
+def moments(rows: DataFrame, features: list[str], labels: list[str], fills: dict[int, np.ndarray], sets: TrainingSets | None = None) -> dict[int, Moments]:
+    """Moments of every training set from one pass that sums each row once."""
+    sets = sets or all_rows()
+    p, n_labels = len(features), len(labels)
+    centre = next(iter(fills.values()))
+    columns = [F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate([*features, *labels])]
+    pieces = _piece_products(rows.select(sets.piece.alias("piece"), *columns), p, n_labels, centre)
+    size = 2 * p + n_labels + 1
     out = {}
-    for r in prepared.groupBy("tset").agg(*aggs).collect():
-        sz = np.array([r[f"s{i}"] or 0.0 for i in range(p)], dtype=float)
-        szz = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                szz[i, j] = szz[j, i] = r[f"q{i}_{j}"] or 0.0
-        szy = {lb: np.array([r[f"r{i}_{jl}"] or 0.0 for i in range(p)]) for jl, lb in enumerate(labels)}
-        sy = {lb: float(r[f"sy{jl}"] or 0.0) for jl, lb in enumerate(labels)}
-        syy = {lb: float(r[f"syy{jl}"] or 0.0) for jl, lb in enumerate(labels)}
-        out[int(r["tset"])] = Moments(float(r["n"]), sz, szz, szy, sy, syy)
+    for t, members in sets.members.items():
+        total = sum((pieces[m] for m in members if m in pieces), np.zeros((size, size)))
+        # A present value less the set's own fill value; a missing one stays 0.
+        move = np.zeros((p + n_labels + 1, size))
+        move[:p, :p] = np.eye(p)
+        move[:p, p:2 * p] = -np.diag(fills[t] - centre)
+        move[p:, 2 * p:] = np.eye(n_labels + 1)
+        m = move @ total @ move.T
+        # A feature that equals its fill value throughout has sums of 0; moving leaves rounding errors.
+        squares = np.diag(total)[:p] + (fills[t] - centre) ** 2 * np.diag(total)[p:2 * p]
+        constant = np.flatnonzero(np.diag(m)[:p] <= 1e-14 * squares)
+        m[constant, :] = m[:, constant] = 0.0
+        out[t] = Moments(
+            float(m[-1, -1]), m[:p, -1], m[:p, :p],
+            {lb: m[:p, p + j] for j, lb in enumerate(labels)},
+            {lb: float(m[p + j, -1]) for j, lb in enumerate(labels)},
+            {lb: float(m[p + j, p + j]) for j, lb in enumerate(labels)},
+        )
     return out
 
 
@@ -154,8 +178,8 @@ class LinearFit:
 
 
 def standardised_system(m: Moments, label: str):
-    """Centred, standardised normal equations: S'S, S'y, and the scaling used."""
-    n = m.n
+    """Centred, standardised normal equations: S'S, S'y, and the scaling used; all zero without rows."""
+    n = max(m.n, 1.0)
     mu = m.sz / n
     cov = m.szz / n - np.outer(mu, mu)
     var = np.clip(np.diag(cov).copy(), 0.0, None)
@@ -231,10 +255,13 @@ def fit_sets(
     accuracy: int | None = None,
 ):
     """Fill values and moments of every training set (all rows and each fold's complement)."""
-    tagged = tag_training_sets(rows, fold_col, k, include_all)
-    fills = fill_values(tagged, features, accuracy)
-    mom = moments(tagged, features, labels, fills)
-    return fills, mom
+    return fit_training_sets(rows, features, labels, fold_complements(fold_col, k, include_all) if fold_col else all_rows(), accuracy)
+
+
+def fit_training_sets(rows: DataFrame, features: list[str], labels: list[str], sets: TrainingSets, accuracy: int | None = None):
+    """Fill values and moments of the given training sets."""
+    fills = fill_values(rows, features, sets, accuracy)
+    return fills, moments(rows, features, labels, fills, sets)
 
 
 def fit_linear(rows: DataFrame, features, label: str, kind: str = "ridge", alpha: float = 0.0, accuracy: int | None = None) -> LinearFit:

@@ -229,7 +229,7 @@ def random_forest_next_day(spark: SparkSession, data_dir: str, n_trees: int = 15
     """Random forest on median-filled model features, fitted on train, applied to test."""
     train, test = train_test(saved_rows(spark, data_dir))
     feats = list(spec.MODEL)
-    fill = linear.fill_values(linear.tag_training_sets(train, None), feats)[linear.ALL]
+    fill = linear.fill_values(train, feats)[linear.ALL]
     model = _forest_fit(train, feats, fill, depth, min_leaf, n_trees)
     out = trees.predict_tree_model(model, test, feats, fill)
     return out.withColumn("resid", F.col("target") - F.col("prediction")).select(*SCORED_COLUMNS)
@@ -239,7 +239,7 @@ def boosted_trees_next_day(spark: SparkSession, data_dir: str, iters: int = 200)
     """Gradient-boosted trees on the median-filled, unscaled script features, fitted on every training row."""
     train, test = train_test(saved_rows(spark, data_dir))
     feats = list(spec.SCRIPT)
-    fill = linear.fill_values(linear.tag_training_sets(train, None), feats)[linear.ALL]
+    fill = linear.fill_values(train, feats)[linear.ALL]
     model = boosted_fit(train, feats, fill, iters)
     out = trees.predict_tree_model(model, test, feats, fill)
     return out.withColumn("resid", F.col("target") - F.col("prediction")).select(*SCORED_COLUMNS)
@@ -253,9 +253,8 @@ def boosted_fit(train: DataFrame, feats, fill, iters: int = 200, early_stopping:
     return trees.fit_tree_model(trees.boosted_trees(iters, spec.SEED), train, feats, fill)
 
 
-def forest_cv_predictions(train_f: DataFrame, feats, depth: int, leaf: int, n_trees: int = 150, workers: int = 5) -> DataFrame:
-    """Out-of-fold forest predictions; fold medians are refitted, fold fits run as concurrent jobs."""
-    fills = linear.fill_values(linear.tag_training_sets(train_f, "fold", spec.N_FOLDS, include_all=False), feats)
+def forest_cv_predictions(train_f: DataFrame, feats, fills, depth: int, leaf: int, n_trees: int = 150, workers: int = 5) -> DataFrame:
+    """Out-of-fold forest predictions with each fold's own fill values; fold fits run as concurrent jobs."""
 
     def one(f):
         model = _forest_fit(train_f.filter(F.col("fold") != f), feats, fills[f], depth, leaf, n_trees)
@@ -273,10 +272,11 @@ def forest_cv_predictions(train_f: DataFrame, feats, depth: int, leaf: int, n_tr
 def _grid_scores(train_f, feats, n_trees=150):
     """Mean fold RMSE (and fold scores) of each forest grid point."""
     results = {}
+    fills = linear.fill_values(train_f, feats, linear.fold_complements("fold", spec.N_FOLDS, include_all=False))
 
     def run(point):
         depth, leaf = point
-        pred = forest_cv_predictions(train_f, feats, depth, leaf, n_trees, workers=2)
+        pred = forest_cv_predictions(train_f, feats, fills, depth, leaf, n_trees, workers=2)
         return point, validation.score_by_fold(pred, F.col("target"), {"forest": F.col("prediction")})["forest"]
 
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -305,7 +305,7 @@ def forest_importances(spark: SparkSession, data_dir: str, n_trees: int = 150) -
     train_f = train_with_folds(train)
     feats = list(spec.MODEL)
     depth, leaf = _choose(_grid_scores(train_f, feats, n_trees))
-    fill = linear.fill_values(linear.tag_training_sets(train, None), feats)[linear.ALL]
+    fill = linear.fill_values(train, feats)[linear.ALL]
     model = _forest_fit(train, feats, fill, depth, leaf, n_trees)
     imp = model.featureImportances.toArray()
     return spark.createDataFrame([(f, float(v)) for f, v in zip(feats, imp)], "feature string, importance double")
@@ -349,7 +349,7 @@ def select_best_model(spark: SparkSession, data_dir: str, n_trees: int = 150) ->
     name = chosen[0]
     if name == "forest":
         feats = list(spec.MODEL)
-        fill = linear.fill_values(linear.tag_training_sets(train, None), feats)[linear.ALL]
+        fill = linear.fill_values(train, feats)[linear.ALL]
         model = _forest_fit(train, feats, fill, best[0], best[1], n_trees)
         sc_test = trees.predict_tree_model(model, test, feats, fill)
     else:
