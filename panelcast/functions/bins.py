@@ -53,12 +53,18 @@ def quantile_bin(c: str | Column, edges: Sequence[float]) -> Column:
 
 
 def equal_width_bin(c: str | Column, lo: float, hi: float, k: int) -> Column:
-    """Equal-width bin over [lo, hi] with k left-closed bins, the last also holding hi; 0 when lo = hi."""
+    """Equal-width bin over [lo, hi] with k left-closed bins, the last also holding hi; 0 when lo = hi.
+
+    Bin i starts at lo + i * (hi - lo) / k as computed in doubles. Division alone can put a
+    value at an edge one bin off, so the quotient is corrected by the edges themselves.
+    """
     x = _col(c)
     if hi == lo:
         return F.when(x.isNotNull(), F.lit(0))
     w = (hi - lo) / k
-    raw = F.floor((x - F.lit(lo)) / F.lit(w)).cast("int")
+    near = F.floor((x - F.lit(lo)) / F.lit(w)).cast("int")
+    start = lambda i: F.lit(lo) + i * F.lit(w)
+    raw = F.when(x < start(near), near - 1).when(x >= start(near + 1), near + 1).otherwise(near)
     return F.when(x.isNotNull(), F.least(F.greatest(raw, F.lit(0)), F.lit(k - 1)))
 
 

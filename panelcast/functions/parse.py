@@ -34,9 +34,9 @@ def parse_day(c: str | Column, fmt: str = "yyyy-M-d") -> Column:
 
 
 def truncate_to_long(c: str | Column) -> Column:
-    """Truncate toward zero, as an integer; values beyond the long range become null."""
+    """Truncate toward zero, as an integer; values beyond +-9.2e18 become that bound, so that counts keep them."""
     x = _col(c)
-    return F.when(x.between(-9.2e18, 9.2e18), x.cast("long"))
+    return F.when(x > 9.2e18, 9.2e18).when(x < -9.2e18, -9.2e18).otherwise(x).cast("long")
 
 
 def null_or_empty(c: str | Column) -> Column:

@@ -7,8 +7,8 @@ batches into NumPy arrays and accumulates four p x p products (counts, sums, sum
 squares and cross-products, all under the pair's presence mask); the partial matrices
 are summed by a small grouped aggregate, so only p x p numbers reach the driver.
 
-Values are shifted by each column's minimum first: constant columns then contribute
-exact zeros, and the sums stay well conditioned.
+Values are shifted by each column's mean first, which keeps the sums well conditioned.
+Whether a column is constant on a pair's rows is read from its minimum and maximum there.
 """
 
 from __future__ import annotations
@@ -19,22 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A pair whose variance term is below this fraction of its raw second moment is
-# treated as constant on its pair-complete rows.
-CONSTANT_TOLERANCE = 1e-12
-
 
 def masked_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
-    """N, SA, SAA and SAB (each p x p) over pair-complete rows of the shifted columns.
+    """N, SA, SAA, SAB, LO and HI (each p x p) over pair-complete rows of the shifted columns.
 
     N[a, b]   rows with both a and b present
     SA[a, b]  sum of a over those rows
     SAA[a, b] sum of a^2 over those rows
     SAB[a, b] sum of a*b over those rows
+    LO, HI    smallest and largest a over those rows
     """
     p = len(cols)
-    lo = df.agg(*[F.min(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)]).first()
-    shift = np.array([0.0 if lo[f"c{i}"] is None else float(lo[f"c{i}"]) for i in range(p)])
+    mean = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([mean[f"c{i}"] or 0.0 for i in range(p)])
     names = [f"c{i}" for i in range(p)]
     values = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)])
 
@@ -43,6 +40,7 @@ def masked_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
         sa = np.zeros((p, p))
         saa = np.zeros((p, p))
         sab = np.zeros((p, p))
+        lo, hi = np.full((p, p), np.inf), np.full((p, p), -np.inf)
         for pdf in batches:
             x = pdf[names].to_numpy(dtype=float, na_value=np.nan)
             m = ~np.isnan(x)
@@ -52,15 +50,19 @@ def masked_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
             sa += z.T @ mf
             saa += (z * z).T @ mf
             sab += z.T @ z
-        flat = np.concatenate([n.ravel(), sa.ravel(), saa.ravel(), sab.ravel()])
+            for b in range(p):
+                both = m & m[:, b:b + 1]
+                lo[:, b] = np.minimum(lo[:, b], np.where(both, z, np.inf).min(axis=0, initial=np.inf))
+                hi[:, b] = np.maximum(hi[:, b], np.where(both, z, -np.inf).max(axis=0, initial=-np.inf))
+        flat = np.concatenate([x.ravel() for x in (n, sa, saa, sab, lo, hi)])
         yield pd.DataFrame({"k": np.arange(flat.size, dtype=np.int32), "v": flat})
 
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.DoubleType())])
-    total = np.zeros(4 * p * p)
-    for r in values.mapInPandas(partials, schema).groupBy("k").agg(F.sum("v").alias("v")).collect():
+    total = np.zeros(6 * p * p)
+    merged = F.when(F.col("k") < 4 * p * p, F.sum("v")).when(F.col("k") < 5 * p * p, F.min("v")).otherwise(F.max("v"))
+    for r in values.mapInPandas(partials, schema).groupBy("k").agg(merged.alias("v")).collect():
         total[r["k"]] = r["v"]
-    n, sa, saa, sab = (total[i * p * p:(i + 1) * p * p].reshape(p, p) for i in range(4))
-    return {"N": n, "SA": sa, "SAA": saa, "SAB": sab}
+    return {name: m.reshape(p, p) for name, m in zip(("N", "SA", "SAA", "SAB", "LO", "HI"), np.split(total, 6))}
 
 
 def correlation_from_moments(mom: dict[str, np.ndarray]) -> np.ndarray:
@@ -70,7 +72,8 @@ def correlation_from_moments(mom: dict[str, np.ndarray]) -> np.ndarray:
         va = n * saa - sa * sa  # variance term of a on the pair's rows, times n^2
         vb = va.T
         cov = n * sab - sa * sa.T
-        ok = (n >= 2) & (va > CONSTANT_TOLERANCE * n * saa) & (vb > CONSTANT_TOLERANCE * n * saa.T)
+        varies = mom["LO"] < mom["HI"]
+        ok = (n >= 2) & varies & varies.T & (va > 0) & (vb > 0)
         r = np.where(ok, cov / np.sqrt(va * vb), np.nan)
     r = np.clip(r, -1.0, 1.0)
     return np.where(np.isnan(r), np.nan, r)

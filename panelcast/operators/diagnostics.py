@@ -10,14 +10,12 @@ from panelcast.functions.bins import distinct_edges, fixed_bin, grid_cell, quant
 from panelcast.functions.normal import normal_quantile
 from panelcast.functions.stats import pearson, sample_sd
 from panelcast.operators.features import direction_label
-from panelcast.operators.ranking import global_positions
+from panelcast.operators.ranking import global_positions, ranked_quantiles
 
 
 def quantile_edges(df: DataFrame, col: str, q: int) -> list[float]:
     """Interpolated quantiles at 0, 1/q, ..., 1 with repeated edges dropped."""
-    probs = ", ".join(repr(i / q) for i in range(q + 1))
-    arr = df.agg(F.percentile(F.col(col).cast("double"), F.expr(f"array({probs})")).alias("e")).first()["e"]
-    return distinct_edges(arr or [])
+    return distinct_edges(ranked_quantiles(df, F.col(col), [i / q for i in range(q + 1)]).get(0, []))
 
 
 def with_quantile_bins(df: DataFrame, col: str, q: int, name: str = "bin") -> tuple[DataFrame, list[float]]:
@@ -28,8 +26,8 @@ def with_quantile_bins(df: DataFrame, col: str, q: int, name: str = "bin") -> tu
     return df.withColumn(name, quantile_bin(col, edges)), edges
 
 
-def _edge_lookup(edges: list[float], idx: Column, offset: int) -> Column:
-    arr = F.array(*[F.lit(float(e)) for e in edges])
+def _edge_lookup(edges: list[float | None], idx: Column, offset: int) -> Column:
+    arr = F.array(*[F.lit(e).cast("double") for e in edges])
     return F.try_element_at(arr, idx + F.lit(1 + offset))
 
 
@@ -103,6 +101,8 @@ def subgroup_metrics(scored: DataFrame, col: str = "sex", missing: str = "missin
 def calibration_table(scored: DataFrame, edges=tuple(x / 2 for x in range(9))) -> DataFrame:
     """Mean and interpolated quartiles of predictions within right-closed bands of the actual value."""
     b = fixed_bin("target", edges, include_lowest=True)
+    quartiles = ranked_quantiles(scored, F.col("prediction"), [0.25, 0.75], b)
+    q1, q3 = ([quartiles.get(i, (None, None))[j] for i in range(len(edges) - 1)] for j in (0, 1))
     return (
         scored.withColumn("band", b)
         .filter(F.col("band").isNotNull())
@@ -110,7 +110,6 @@ def calibration_table(scored: DataFrame, edges=tuple(x / 2 for x in range(9))) -
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.avg("prediction").alias("pred_mean"),
-            F.percentile("prediction", F.expr("array(0.25, 0.75)")).alias("q"),
         )
         .select(
             F.col("band").cast("int"),
@@ -118,8 +117,8 @@ def calibration_table(scored: DataFrame, edges=tuple(x / 2 for x in range(9))) -
             _edge_lookup(list(edges), F.col("band"), 1).alias("hi"),
             "n",
             "pred_mean",
-            F.col("q")[0].alias("pred_q1"),
-            F.col("q")[1].alias("pred_q3"),
+            _edge_lookup(q1, F.col("band"), 0).alias("pred_q1"),
+            _edge_lookup(q3, F.col("band"), 0).alias("pred_q3"),
         )
         .orderBy("band")
     )

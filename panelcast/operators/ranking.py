@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,3 +43,25 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> D
         .withColumn(name, F.col("_off") + local + F.lit(1))
         .drop("_pid", "_mid", "_off")
     )
+
+
+def ranked_quantiles(df: DataFrame, value: Column, probs: list[float], group: Column | None = None, ties=("user_id", "date")) -> dict:
+    """Exact, linearly interpolated quantiles of the non-null values, per group: {group: [quantile, ...]}.
+
+    For values that are nearly all distinct, such as predictions. The rows are sorted over
+    all tasks, and only those at the wanted ranks are read, so no task holds a whole group's
+    values. ``ties`` names columns that spread equal values. Groups are few (bands, bins).
+    """
+    key = F.lit(0) if group is None else group
+    rows = df.select(key.alias("g"), value.cast("double").alias("v"), *[c for c in ties if c in df.columns]).dropna(subset=["g", "v"])
+    ranked = global_positions(rows, [F.col(c) for c in rows.columns])
+    groups = sorted((r["g"], r["first"], r["n"]) for r in ranked.groupBy("g").agg(F.min("pos").alias("first"), F.count("*").alias("n")).collect())
+    ranks = {g: [first + p * (n - 1) for p in probs] for g, first, n in groups}
+    wanted = {int(edge) for at in ranks.values() for r in at for edge in (math.floor(r), math.ceil(r))}
+    found = {r["pos"]: r["v"] for r in ranked.filter(F.col("pos").isin(list(wanted))).select("pos", "v").collect()} if wanted else {}
+
+    def between(rank: float) -> float:
+        lo, hi = found[math.floor(rank)], found[math.ceil(rank)]
+        return lo if lo == hi else (math.ceil(rank) - rank) * lo + (rank - math.floor(rank)) * hi
+
+    return {g: [between(r) for r in at] for g, at in ranks.items()}

@@ -156,11 +156,12 @@ SKEW_RANKING_SQL = (
 
 def _hist_sql(c: str, k: int) -> str:
     return f"""
-SELECT '{c}' AS feature, CAST(g.b AS INTEGER) AS bin, r.lo + g.b * (r.hi - r.lo) / {k} AS bin_lo,
-       CASE WHEN g.b = {k - 1} THEN r.hi ELSE r.lo + (g.b + 1) * (r.hi - r.lo) / {k} END AS bin_hi,
-       (SELECT count(*) FROM tr WHERE {c} IS NOT NULL AND
-          (CASE WHEN r.hi = r.lo THEN 0 ELSE least(greatest(CAST(floor(({c} - r.lo) / ((r.hi - r.lo) / {k})) AS BIGINT), 0), {k - 1}) END) = g.b) AS n
-FROM (SELECT CAST(min({c}) AS DOUBLE) AS lo, CAST(max({c}) AS DOUBLE) AS hi FROM tr) r, range({k}) g(b)
+SELECT '{c}' AS feature, CAST(g.b AS INTEGER) AS bin, r.lo + g.b * r.w AS bin_lo,
+       CASE WHEN g.b = {k - 1} THEN r.hi ELSE r.lo + (g.b + 1) * r.w END AS bin_hi,
+       (SELECT count(*) FROM tr WHERE CASE WHEN r.w = 0 THEN {c} IS NOT NULL AND g.b = 0
+          ELSE {c} >= r.lo + g.b * r.w AND (g.b = {k - 1} OR {c} < r.lo + (g.b + 1) * r.w) END) AS n
+FROM (SELECT lo, hi, (hi - lo) / {k} AS w FROM (SELECT CAST(min({c}) AS DOUBLE) AS lo, CAST(max({c}) AS DOUBLE) AS hi FROM tr)) r,
+     range({k}) g(b)
 WHERE r.lo IS NOT NULL"""
 
 

@@ -21,7 +21,7 @@ def day(col: str) -> str:
 
 
 def trunc_long(expr: str) -> str:
-    return f"CAST(trunc({expr}) AS BIGINT)"
+    return f"CAST(CASE WHEN {expr} > 9.2e18 THEN 9.2e18 WHEN {expr} < -9.2e18 THEN -9.2e18 ELSE trunc({expr}) END AS BIGINT)"
 
 
 KEPT_CTES = f"""
