@@ -48,10 +48,3 @@ def sample_sd(c: str | Column) -> Column:
     """Sample standard deviation, null for fewer than two values."""
     x = _col(c)
     return F.when(F.count(x) >= 2, F.stddev_samp(x))
-
-
-def interpolated_quantiles(c: str | Column, probs: list[float]) -> Column:
-    """Exact linearly interpolated quantiles over the non-null values, as an array."""
-    arr = ", ".join(repr(float(p)) for p in probs)
-    x = _col(c)
-    return F.percentile(x, F.expr(f"array({arr})"))

@@ -28,13 +28,6 @@ def trailing_mean(panel: DataFrame, value: str = "sym_mean", n: int = 3, name: s
     return panel.withColumn(name, F.avg(value).over(_by_user().rowsBetween(-n, -1)))
 
 
-def next_day_target(panel: DataFrame, value: str = "sym_mean", name: str = "target") -> DataFrame:
-    """The value on the exact next calendar day of the same person, null across a gap."""
-    w = _by_user()
-    nxt = F.lead("date", 1).over(w)
-    return panel.withColumn(name, F.when(nxt == F.date_add(F.col("date"), 1), F.lead(value, 1).over(w)))
-
-
 def weekday(c: str | Column = "date") -> Column:
     """Day of week with Monday = 0."""
     return F.weekday(F.col(c) if isinstance(c, str) else c)
@@ -46,13 +39,20 @@ def split_label(cutoff: _dt.date = spec.CUTOFF, date_col: str = "date") -> Colum
 
 
 def modelling_rows(panel: DataFrame, cutoff: _dt.date = spec.CUTOFF, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Feature rows from a daily panel: lags, trailing mean, weekday and next-day target.
+    """Feature rows of the days with both today's severity and tomorrow's target.
+
+    That filter runs after the windows of ``day_features``, so that dropped days still
+    fill lag slots.
+    """
+    return day_features(panel, cutoff, keep).filter(F.col("target").isNotNull() & F.col("sym_mean").isNotNull())
+
+
+def day_features(panel: DataFrame, cutoff: _dt.date = spec.CUTOFF, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every day of a panel with its lags, trailing mean, weekday and next-day target (null if unknown).
 
     Exact repeated panel rows count once. Lags, the trailing mean and the target share
     one window (partitioned by person, ordered by day), so the panel is shuffled and
     sorted once.
-    Rows need both today's mean and tomorrow's target, and that filter runs after the
-    windows so that dropped days still fill lag slots.
     """
     w = _by_user()
     nxt = F.lead("date", 1).over(w)
@@ -67,7 +67,6 @@ def modelling_rows(panel: DataFrame, cutoff: _dt.date = spec.CUTOFF, keep: tuple
         F.avg("sym_mean").over(w.rowsBetween(-3, -1)).alias("roll3_sym"),
         weekday("date").alias("dow"),
     )
-    rows = rows.filter(F.col("target").isNotNull() & F.col("sym_mean").isNotNull())
     return rows.select(
         "user_id", "date", split_label(cutoff).alias("split"), "target", "sym_mean",
         "lag1_sym", "lag2_sym", "lag3_sym", "roll3_sym", "sym_count", "cond_mean",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.functions.stats import pearson
-from panelcast.operators import diagnostics, linear, metrics, validation
+from panelcast.operators import diagnostics, linear, validation
 from panelcast.plans.common import saved_rows, scored, train_test, train_with_folds
 
 
@@ -47,10 +47,6 @@ def change_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.change_by_level(change_scores(spark, data_dir), "delta", "prediction", "sym_mean", 3)
 
 
-def _pooled(rows: DataFrame, actual: str, pred) -> dict:
-    return metrics.regression_metrics(rows.withColumn("_p", pred), actual, "_p").first().asDict()
-
-
 def level_vs_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled out-of-fold Ridge R-squared on the level and on the change, with the no-change floor."""
     train, _ = train_test(saved_rows(spark, data_dir))

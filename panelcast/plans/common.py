@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.operators import features, linear, validation
-from panelcast.session import materialise
-from panelcast.sources.io import read_feature_rows, read_panel
+from panelcast.session import materialise, scratch_path
+from panelcast.sources.io import json_report, read_feature_rows, read_panel
 
+LOG = logging.getLogger(__name__)
 
-def saved_rows(spark: SparkSession, data_dir: str, cutoff: _dt.date = spec.CUTOFF) -> DataFrame:
+
+def saved_rows(spark: SparkSession, data_dir: str, cutoff: _dt.date = spec.CUTOFF, name: str = "feature_rows") -> DataFrame:
     """Saved modelling rows with split, sym_trend, log1p_sym_count, delta and direction."""
-    return features.add_derived(read_feature_rows(spark, data_dir), cutoff)
+    return features.add_derived(read_feature_rows(spark, data_dir, name), cutoff)
 
 
 def panel_rows(spark: SparkSession, data_dir: str, cutoff: _dt.date = spec.CUTOFF, keep=("sex", "country")) -> DataFrame:
@@ -47,3 +50,14 @@ def scored(rows: DataFrame, fit: linear.LinearFit, label: str = "target") -> Dat
     """Rows with the model's prediction and resid = label - prediction."""
     pred = fit.prediction()
     return rows.withColumn("prediction", pred).withColumn("resid", F.col(label) - pred)
+
+
+def output_folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """Where a job stores what it produces: the caller's folder, or a new one under the checkpoint folder."""
+    return out_dir or scratch_path(spark, name)
+
+
+def report_counts(spark: SparkSession, counts: dict, path: str) -> None:
+    """Log a job's counts and store them as a JSON report."""
+    LOG.info("%s: %s", path, counts)
+    json_report(spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "name string, n bigint").coalesce(1), path)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from panelcast import spec
 from panelcast.functions.stats import sample_sd
 from panelcast.operators import features, linear, metrics, trees, validation
-from panelcast.plans.common import saved_rows, scored, train_test, train_with_folds
+from panelcast.plans.common import output_folder, report_counts, saved_rows, scored, train_test, train_with_folds
 from panelcast.plans.sqltext import PANEL_ROWS_CTE, SAVED_CTE
-from panelcast.sources.io import read_feature_rows, read_panel, write_table
+from panelcast.sources.io import json_report, read_feature_rows, read_panel, write_table
 
 KEYS = ["user_id", "date"]
 SCORED_COLUMNS = ["user_id", "date", "target", "prediction", "resid"]
@@ -28,22 +28,20 @@ LINEAR_SPECS = {
 
 # ---------------------------------------------------------------- splits and baselines
 
-def make_feature_splits(spark: SparkSession, data_dir: str, cutoff: _dt.date = spec.CUTOFF) -> DataFrame:
-    """Next-day modelling rows from the stored panel, labelled train or test at the cutoff."""
-    return features.modelling_rows(read_panel(spark, data_dir), cutoff)
+def make_feature_splits(spark: SparkSession, data_dir: str, cutoff: _dt.date = spec.CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """Next-day modelling rows from the stored panel, labelled train or test at the cutoff.
 
+    Stores both sides, and how many days gave no row, under ``out_dir``.
+    """
+    return store_splits(read_panel(spark, data_dir), output_folder(spark, "feature-splits", out_dir), cutoff)
 
-def write_feature_splits(spark: SparkSession, data_dir: str, out_dir: str, cutoff: _dt.date = spec.CUTOFF) -> dict:
-    """Write train and test rows as two headered CSV outputs; return panel rows and rows dropped."""
-    panel = read_panel(spark, data_dir)
-    rows = features.modelling_rows(panel, cutoff)
-    cols = [c for c in spec.FEATURE_ROW_COLUMNS]
-    for side in ("train", "test"):
-        write_table(rows.filter(F.col("split") == side), f"{out_dir}/{side}", cols, fmt="csv",
-                    order_by=KEYS, compression="gzip")
-    n_panel = panel.distinct().count()
-    n_rows = rows.count()
-    return {"panel_rows": n_panel, "modelling_rows": n_rows, "dropped": n_panel - n_rows}
+
+def store_splits(panel: DataFrame, out_dir: str, cutoff: _dt.date = spec.CUTOFF) -> DataFrame:
+    """One computation of the rows feeds both outputs, the folders split=train and split=test."""
+    rows = write_table(features.modelling_rows(panel, cutoff), f"{out_dir}/modelling-rows", partition_by="split")
+    days, kept = panel.distinct().count(), rows.count()
+    report_counts(panel.sparkSession, {"days": days, "modelling_rows": kept, "dropped": days - kept}, f"{out_dir}/dropped")
+    return rows
 
 
 def load_saved_splits(spark: SparkSession, data_dir: str, cutoff: _dt.date = spec.CUTOFF) -> DataFrame:
@@ -202,14 +200,23 @@ def ridge_alpha_sweep(spark: SparkSession, data_dir: str, alphas=spec.RIDGE_SWEE
 
 def history_vs_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grouped-CV OLS error of symptom history against weather: hypothesis H2."""
+    return _history_and_weather(spark, data_dir, spec.HIST_ROLL, "ols", 0.0)
+
+
+def block_cv_with_sd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same question for the final report's Ridge, with history as today's severity and its lags."""
+    return _history_and_weather(spark, data_dir, spec.HIST4, "ridge", spec.RIDGE_ALPHA)
+
+
+def _history_and_weather(spark, data_dir, history, kind, alpha):
     train, _ = train_test(saved_rows(spark, data_dir))
     train_f = train_with_folds(train)
-    blocks = {"history": list(spec.HIST_ROLL), "weather": list(spec.ENV)}
+    blocks = {"history": list(history), "weather": list(spec.ENV)}
     feats = blocks["history"] + blocks["weather"]
     fills, mom = linear.fit_sets(train_f, feats, ["target"], "fold", spec.N_FOLDS, include_all=False)
     preds = {}
     for name, cols in blocks.items():
-        fits = {t: linear.fit_subset(m, fills[t], feats, cols, "target", "ols") for t, m in mom.items()}
+        fits = {t: linear.fit_subset(m, fills[t], feats, cols, "target", kind, alpha) for t, m in mom.items()}
         preds[name] = linear.fold_prediction(fits)
     sc = validation.score_by_fold(train_f, F.col("target"), preds)
     h, w = sc["history"].mean("rmse"), sc["weather"].mean("rmse")
@@ -397,8 +404,8 @@ def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(data, "model string, train_rmse double, cv_rmse double, gap double")
 
 
-def skill_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hypothesis H1: test RMSE of the script OLS against 'tomorrow equals today'."""
+def skill_vs_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hypothesis H1: test RMSE of the script OLS against 'tomorrow equals today', stored as a report under ``out_dir``."""
     fit, _, test = _fit_and_score(spark, data_dir, spec.SCRIPT, "ols", 0.0)
     y = F.col("target")
     e_m, e_b = y - fit.prediction(), y - F.col("sym_mean")
@@ -408,12 +415,13 @@ def skill_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs(e_m)).alias("model_mae"),
         F.avg(F.abs(e_b)).alias("baseline_mae"),
     )
-    return r.select(
+    verdict = r.select(
         "model_rmse", "baseline_rmse",
         (F.lit(100.0) * (F.col("baseline_rmse") - F.col("model_rmse")) / F.col("baseline_rmse")).alias("improvement_pct"),
         "model_mae", "baseline_mae",
         (F.col("model_rmse") < F.col("baseline_rmse")).alias("beats_baseline"),
     )
+    return json_report(verdict, f"{output_folder(spark, 'skill', out_dir)}/verdict")
 
 
 # ---------------------------------------------------------------- the same rules in DuckDB SQL

@@ -158,7 +158,12 @@ def profile_log(spark: SparkSession, data_dir: str, as_of: _dt.date = spec.PROFI
     prevalence and co-occurrence. The log is read and shuffled once, into a
     grouping-sets table that every section then queries.
     """
-    counts = log_profile.materialised_counts(read_checkins(spark, data_dir), as_of)
+    return profile_of(read_checkins(spark, data_dir), as_of, k)
+
+
+def profile_of(log: DataFrame, as_of: _dt.date = spec.PROFILE_AS_OF, k: int = 15) -> DataFrame:
+    """The profile of any check-in log."""
+    counts = log_profile.materialised_counts(log, as_of)
     sec = log_profile.sections(counts, k)
     melt = log_profile.melt
     cov = sec["date_coverage"]

@@ -7,7 +7,6 @@ are typed. Between stages tables are Parquet; CSV is offered for interchange.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast import spec
+from panelcast.session import materialise
 
 CHECKIN_SCHEMA = T.StructType(
     [T.StructField("seq", T.LongType(), False)]
@@ -74,19 +74,19 @@ def _read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def read_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw check-in log as stored: seq plus nine nullable strings."""
-    return _read_typed(spark, table_path(data_dir, "checkins"), CHECKIN_SCHEMA)
+def read_checkins(spark: SparkSession, data_dir: str, name: str = "checkins") -> DataFrame:
+    """A raw check-in log as stored: seq plus nine nullable strings."""
+    return _read_typed(spark, table_path(data_dir, name), CHECKIN_SCHEMA)
 
 
-def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily panel, one row per person and day."""
-    return _read_typed(spark, table_path(data_dir, "user_days"), PANEL_SCHEMA)
+def read_panel(spark: SparkSession, data_dir: str, name: str = "user_days") -> DataFrame:
+    """A stored daily panel, one row per person and day."""
+    return _read_typed(spark, table_path(data_dir, name), PANEL_SCHEMA)
 
 
-def read_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved modelling rows (train and test together) with their typed schema."""
-    return _read_typed(spark, table_path(data_dir, "feature_rows"), FEATURE_ROWS_SCHEMA)
+def read_feature_rows(spark: SparkSession, data_dir: str, name: str = "feature_rows") -> DataFrame:
+    """Saved modelling rows (train and test together) with their typed schema."""
+    return _read_typed(spark, table_path(data_dir, name), FEATURE_ROWS_SCHEMA)
 
 
 def read_feature_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,29 +94,23 @@ def read_feature_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_typed(spark, table_path(data_dir, "feature_notes"), FEATURE_NOTES_SCHEMA)
 
 
-def read_event_log(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a headered CSV export with an all-string schema; only an empty field is null.
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headered CSV export: nine text columns, and ``seq``, the record's place in the export from 1.
 
-    The export has no line number, so ``seq`` is rebuilt from each row's position: file
-    path, block start inside the file and a per-partition increasing id, as one ordering
-    key that sorts rows in arrival order.
+    Quoted fields may hold commas, doubled quotes and line breaks. Only an empty field is
+    null. An export of several files is read in the order of their names, each by one task.
+    A file's records get consecutive ids in the order read, so places follow from one count
+    per file.
     """
-    df = (
-        spark.read.schema(RAW_CSV_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    records = spark.read.csv(path, schema=RAW_CSV_SCHEMA, header=True, multiLine=True, quote='"', escape='"')
+    text = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in spec.RAW_COLUMNS]
+    records = materialise(
+        records.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("id"), *text), "export"
     )
-    df = df.withColumn(
-        "seq",
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-        ),
-    )
-    cols = ["seq"] + (list(columns) if columns else list(spec.RAW_COLUMNS))
-    return df.select(*cols)
+    files = records.groupBy("file").agg(F.min("id").alias("first"), F.count("*").alias("n")).orderBy("file").collect()
+    before = [(f["file"], sum(g["n"] for g in files[:i]) - f["first"] + 1) for i, f in enumerate(files)]
+    shift = F.broadcast(spark.createDataFrame(before, "file string, shift bigint"))
+    return records.join(shift, "file").select((F.col("id") + F.col("shift")).alias("seq"), *spec.RAW_COLUMNS)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -132,34 +126,24 @@ def write_table(
     columns: list[str] | None = None,
     fmt: str = "parquet",
     order_by: list[str] | None = None,
+    partition_by: str | None = None,
     compression: str | None = None,
-) -> None:
-    """Overwrite a table; optionally ordered (range-partitioned, then sorted inside each file).
+) -> DataFrame:
+    """Write a new table and return a reader of it; a path that exists already is an error.
 
-    Ordering by range partitioning keeps the sort distributed: each task sorts its own
-    key range, and the files read back in key order.
+    Ordering by range partitioning keeps the sort distributed: each task sorts its own key
+    range, and the files read back in key order. The rows are stored first, because finding
+    the ranges would otherwise compute them a second time.
     """
     out = df.select(*columns) if columns else df
     if order_by:
-        out = out.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    w = out.write.mode("overwrite")
-    if fmt == "csv":
-        w = w.option("header", True)
-        if compression:
-            w = w.option("compression", compression)
-        w.csv(path)
-    else:
-        if compression:
-            w = w.option("compression", compression)
-        w.parquet(path)
+        out = materialise(out, "unordered").repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    w = out.write.partitionBy(partition_by) if partition_by else out.write
+    w.format(fmt).options(**({"header": True} if fmt == "csv" else {}), **({"compression": compression} if compression else {})).save(path)
+    return df.sparkSession.read.format(fmt).options(header=True).schema(out.schema).load(path).select(*out.columns)
 
 
 def json_report(df: DataFrame, path: str) -> DataFrame:
-    """Write a nested report as JSON lines and read it back with the same schema."""
-    df.write.mode("overwrite").json(path)
+    """Write a report as JSON lines to a new path and read it back with the same schema."""
+    df.write.json(path)
     return df.sparkSession.read.schema(df.schema).json(path)
-
-
-def dumps_row(row) -> str:
-    """Compact JSON text of a collected report row (for logs and console summaries)."""
-    return json.dumps(row.asDict(recursive=True), default=str, sort_keys=True)
