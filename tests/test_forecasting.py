@@ -175,3 +175,14 @@ def test_full_run_stores_every_stage(spark, sf0001, scratch):
     assert set(os.listdir(out)) == {"profile", "cleaning", "panel", "modelling-rows", "dropped", "metrics"}
     test = spark.read.parquet(f"{out}/modelling-rows/split=test")
     assert scored.count() == test.count() > 0
+
+
+def test_cross_validated_and_test_scores(spark, sf0001):
+    got = {r["model"]: r for r in forecasting.cv_and_test_scores(spark, sf0001, n_trees=2).collect()}
+    assert set(got) == {"persistence", "ols_base", "ridge_model", "huber_model", "forest_model"}
+    train, test = split(load_rows(spark, sf0001))
+    assert got["persistence"]["cv_rmse"] == pytest.approx(rmse(train["target"], train["sym_mean"]), abs=1e-9)
+    assert got["ridge_model"]["test_rmse"] == pytest.approx(rmse(test["target"], ridge_predict(train, test, spec.MODEL, 1.0)[0]), abs=1e-8)
+    folds = modelling.group_folds(spark, sf0001).toPandas()
+    t = train.merge(folds[["user_id", "fold"]], on="user_id")
+    assert got["ols_base"]["cv_rmse"] == pytest.approx(np.mean(_fold_rmse(t, _held_out(t, spec.BASE, 0.0))), abs=1e-6)
