@@ -18,6 +18,15 @@ POLICY = "2024-1"
 SOURCE_WEIGHTS = [5, 2, 1]
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id, text, and all other columns in one, where an operator's results can't replace them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select("doc_id", "text", "others.*").select(*columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that break no rule of the policy."""
     return quality_rules.keep(docs, POLICY)
@@ -25,20 +34,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return simhash.keep_one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without the passages that recur elsewhere; documents of which nothing is left go."""
-    cut = repeated_passages.remove_repeated_passages(docs).filter("n_removed = 0 OR n_removed < n_words")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = repeated_passages.remove_repeated_passages(_packed(docs)).filter("n_removed = 0 OR n_removed < n_words")
+    return _unpacked(cut, docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in which no passage of the benchmark occurs."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return decontamination.find_passages(docs, benchmark).filter(F.size("spans") == 0).select(*docs.columns)
+    clean = decontamination.find_passages(_packed(docs), benchmark).filter(F.size("spans") == 0)
+    return _unpacked(clean, docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -144,8 +144,9 @@ def keep(docs: DataFrame, policy: str, text: str = "text") -> DataFrame:
     A filter on the mask alone would be pushed below the measurements, which would then
     be worked out again for each place that uses them; one on a row number is not.
     """
-    rows = ledger(docs, text).withColumn("_row", F.monotonically_increasing_id())
-    return rows.filter(passes(policy) & (F.col("_row") >= 0)).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("_document"), F.col(text))
+    rows = ledger(whole, text).withColumn("_row", F.monotonically_increasing_id())
+    return rows.filter(passes(policy) & (F.col("_row") >= 0)).select("_document.*")
 
 
 def ablation(rows: DataFrame, policy: str) -> DataFrame:

@@ -194,6 +194,25 @@ def near_duplicates(
     return hashed.join(named, "bits").select(key, "bits", "component_id")
 
 
+def keep_one_of_each(
+    docs: DataFrame, most_bits: int = 4, shingle_words: int = 4, key: str = "doc_id", text: str = "text",
+) -> DataFrame:
+    """One row of each group of near duplicates, with its columns as they were: that with the smallest id.
+
+    Rows are told apart by a number of their own, written with them, because ids may be
+    null or repeat: of copies under one id one stays, and different texts under one id
+    are judged each by itself. Null ids come last.
+    """
+    whole = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    numbered = materialise(whole, "simhash-rows")
+    own = F.col("document")
+    name = F.struct(own[key].isNull().alias("unnamed"), own[key].alias("id"), "row")
+    named = numbered.select(name.alias("name"), own[text].alias("text"))
+    groups = near_duplicates(named, most_bits, shingle_words, "name")
+    first = groups.filter(F.col("name.row") == F.col("component_id.row")).select("name.row")
+    return numbered.join(first, "row", "left_semi").select("document.*")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document of the whole table."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))

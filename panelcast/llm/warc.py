@@ -32,17 +32,18 @@ _RECORD = (
 
 
 def find_revisits(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
-    """(key, ``refers_to``) of each page whose payload of at least ``REVISIT_BYTES`` a page with a larger id holds too.
+    """(key, ``digest``, ``refers_to``) of each page whose payload of at least ``REVISIT_BYTES`` a page with a larger id holds too.
 
     Only ids and digests are moved. The holder of a digest is an aggregate, so a payload
-    that very many pages share meets in no task.
+    that very many pages share meets in no task. Repeated pages give one row; pages
+    without an id refer to none.
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     digests = pages.select(key, F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes")).filter(
         F.col("bytes") >= REVISIT_BYTES
     )
     holders = digests.groupBy("digest").agg(F.max(key).alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    return digests.join(holders, "digest").filter(F.col(key) != F.col("refers_to")).select(key, "refers_to")
+    return digests.join(holders, "digest").filter(F.col(key) != F.col("refers_to")).select(key, "digest", "refers_to").distinct()
 
 
 def _record(headers: list[tuple[str, Column]], block: Column) -> Column:
@@ -55,13 +56,15 @@ def _record(headers: list[tuple[str, Column]], block: Column) -> Column:
 def write_archives(pages: DataFrame, path: str, date: str, key: str = "page_id", url: str = "url", html: str = "html") -> None:
     """Write each page as a request, a response or revisit, and a metadata record, in gzipped WARC files.
 
-    Ids must be unique. The payload is the page in UTF-8, empty for a null. White space and control
-    characters in a URL are written as %20; a null URL leaves out the target.
+    The payload is the page in UTF-8, empty for a null. White space and control
+    characters in a URL are written as %20; a null URL leaves out the target. Pages that
+    share an id are each written, under one record id; a page without an id has no record id.
     """
     n = max(1, -(-text_bytes(pages, html) // FILE_BYTES))
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
-    revisits = find_revisits(rows, "id").repartition(n, "id")
-    rows = rows.repartition(n, "id").join(revisits, "id", "left")
+    rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
+    revisits = find_revisits(rows, "id").repartition(n, "id", "digest")
+    rows = rows.repartition(n, "id", "digest").join(revisits, ["id", "digest"], "left")
     name = lambda kind, of: F.concat(F.lit(f"<urn:capture:{kind}:"), of.cast("string"), F.lit(">"))
     uri = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
     capture, again = name("response", F.col("id")), F.col("refers_to").isNotNull()
@@ -79,7 +82,7 @@ def write_archives(pages: DataFrame, path: str, date: str, key: str = "page_id",
         [("WARC-Type", F.when(again, "revisit").otherwise("response")), ("WARC-Record-ID", capture),
          ("WARC-Refers-To", name("response", F.col("refers_to"))),
          ("WARC-Profile", F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-         *common, ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(F.col("html").cast("binary")))),
+         *common, ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
          ("Content-Type", F.lit("application/http; msgtype=response"))],
         F.concat(http, F.when(again, "").otherwise(F.col("html"))),
     )

@@ -120,6 +120,22 @@ def test_near_duplicates(docs):
     assert {r["doc_id"]: r["component_id"] for r in got} == expected
 
 
+def test_one_row_stays_of_each_group(spark):
+    """Ids repeat and are missing; other columns keep their values, whatever their names."""
+    a, b, c = "first text of five words", "another one that differs much", "third and last of them all"
+    rows = [(2, a, "k"), (1, a, "l"), (1, a, "l"), (1, b, "m"), (None, a, "n"), (None, c, "o"), (None, c, "o")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bits string").repartition(3)
+    got = simhash.keep_one_of_each(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, a, "l"), (1, b, "m"), (None, c, "o")], key=str)
+
+
+def test_kept_documents_are_unchanged(docs):
+    got = {tuple(r) for r in quality_rules.keep(docs, "base").collect()}
+    failed = {r["doc_id"] for r in quality_rules.ledger(docs).filter(~quality_rules.passes("base")).collect()}
+    assert got == {tuple(r) for r in docs.collect() if r["doc_id"] not in failed}
+
+
 def test_dense_groups_of_fingerprints(spark):
     """Chains and clouds of fingerprints, some only linked over others."""
     rng = random.Random(5)

@@ -39,6 +39,20 @@ def test_archives_round_trip(spark, scratch):
         assert rows[i]["request"]["record_id"] == f"<urn:capture:request:{i}>"
 
 
+def test_archives_of_repeated_and_missing_ids(spark, scratch):
+    big, other = "x" * 1200, "y" * 1200
+    rows = [(1, big), (1, big), (1, other), (2, big), (2, big), (None, big)]
+    pages = spark.createDataFrame([(i, "http://x.org/", h) for i, h in rows], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/archives", "2024-01-01T00:00:00Z")
+    captures = warc.assemble_captures(warc.read_archives(spark, f"{scratch}/archives")).select("capture_id", "response.*").collect()
+    got = sorted((r["capture_id"] or "", r["type"], r["payload_digest"]) for r in captures)
+    x, y = (hashlib.sha1(t.encode()).hexdigest() for t in (big, other))
+    one, two = "<urn:capture:response:1>", "<urn:capture:response:2>"
+    assert got == sorted([
+        (one, "revisit", x), (one, "revisit", x), (one, "response", y), (two, "response", x), (two, "response", x), ("", "response", x),
+    ])
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.COM/x?y=/en/#z": ("a.com", "/x", "com/", "allow"),
@@ -68,6 +82,11 @@ def test_url_trees_tell_the_ruled_apart(spark, sf001):
 
 def test_pipeline(spark, sf0001):
     before = spark.read.parquet(f"{sf0001}/documents.parquet")
+    extra = before.withColumn("spans", before.doc_id).withColumn("n_words", before.doc_id)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, extra, sf0001)
+        assert kept.columns == extra.columns
+        assert kept.filter("spans <> doc_id OR n_words <> doc_id").count() == 0
     mixed = corpus_pipeline.run(spark, sf0001)
     assert mixed.columns == [*before.columns, "copy"]
     assert 0 < mixed.select("doc_id").distinct().count() < before.count()
