@@ -37,6 +37,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 UNSEEN = frozenset("script style noscript template textarea iframe object svg math title select option button".split())
+_UNSEEN_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in UNSEEN}
 #: Elements, and words in class names, ids and roles, that mark something else than the main text.
 ASIDE = frozenset("head nav header footer aside form dialog menu".split())
 ASIDE_NAMES = frozenset(
@@ -62,7 +63,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     ends where the next block starts, an end tag closes what is open inside it, and one
     without a start is ignored.
     """
-    out, path, text, linked, hidden, in_link = [], [], [], 0, None, False
+    out, path, text, linked, in_link, at = [], [], [], 0, False, 0
 
     def flush():
         nonlocal linked
@@ -72,12 +73,10 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         text.clear()
         linked = 0
 
-    for m in _TOKEN.finditer(html):
+    while at < len(html):
+        m = _TOKEN.match(html, at)
+        at = m.end()
         tag = (m[2] or m[5] or "").lower()
-        if hidden:
-            if tag == hidden and (m[1] or m[4]):
-                hidden = None
-            continue
         if not tag:
             if m[0][0] != "<" or m[0] == "<":
                 piece = unescape(m[0])
@@ -86,7 +85,10 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         ends, attributes = bool(m[1] or m[4]), m[3] or m[6] or ""
         if tag in UNSEEN:
-            hidden = None if ends or attributes.endswith("/") else tag
+            if not ends and not attributes.endswith("/"):
+                # What is inside need not be HTML: only the element's own end tag counts.
+                end = _UNSEEN_END[tag].search(html, at)
+                at = end.end() if end else len(html)
         elif tag == "br":
             text.append(" ")
         elif tag in INLINE:

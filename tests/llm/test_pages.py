@@ -14,6 +14,7 @@ from panelcast.llm import html_text, url_filter, warc
     ("<nav><a href='/'>Home</a></nav><main><p>Text.</p><aside>no</aside><div class='user-comments'><p>no</p></div></main>", "Text."),
     ("<article><p>a < b <!-- no > --> c<script>if (a</p>b) no</script></p><form>no</form></article><p>no</p>", "a < b c"),
     ("<article><p>Cut off &am<p", "Cut off &am"),
+    ("<script>for(i=0;i<n;i++)f(i)</SCRIPT ><article><p>After a script.</p></article><script>1</script>", "After a script."),
     ("<div class=\"ad\">Buy.</div><div><p>Long text, with marks. And more, of it.</p><p>Short</p></div>",
      "Long text, with marks. And more, of it.\nShort"),
 ])
