@@ -1,9 +1,10 @@
 """Main text of web pages by tag-path ratios.
 
 A page is read as text blocks, each under its path of tags from the root. For every path
-the length of its text, its punctuation and its link text are summed up, smoothed over the
-paths that share a parent, and fused into one score together with what the tags and class names on the
-path say about it. Blocks whose path scores high enough make up the text.
+the length of its text, its punctuation and its link text give a ratio. The ratios are
+added up over the elements of the page, weighted by what their tags and class names say, and
+the element that holds most of the sum is the main one. Short blocks in it share its standing;
+blocks elsewhere are judged by the best ratio near them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from math import prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 from panelcast.llm.text import without
 from panelcast.sources.io import table_path
 
-#: Paths below this share of the best path's score are left out.
+#: Blocks that score below this share of the best are left out.
 THRESHOLD = 0.2
+#: Weight of text in an article or main element.
+IN_MAIN = 2.0
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
@@ -46,30 +50,43 @@ ASIDE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset(["article", "main"])
+#: Elements that can hold a whole text; lists, tables and quotes are parts of one.
+HOLDERS = frozenset(["", "html", "body", "main", "article", "section", "div", "form", "td", "center"])
+PAGE = frozenset(["", "html", "body"])
 #: An open element of these ends where another of its group starts, or a larger block around it ends.
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-def _step(tag: str, attributes: str) -> str:
-    """One step of a path: the tag, marked if it or its names say that it is not main text."""
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-    return f"!{tag}" if tag in ASIDE or tag not in ("html", "body") and names & ASIDE_NAMES else tag
+class Element:
+    """An element of a page, with sums over the text blocks in it."""
 
+    __slots__ = ("tag", "step", "weight", "blocks", "mass", "peak")
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
+    def __init__(self, tag: str, attributes: str = "") -> None:
+        names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+        self.tag = tag
+        aside = tag in ASIDE or tag not in PAGE and bool(names & ASIDE_NAMES)
+        self.step = f"!{tag}" if aside else tag
+        self.weight, self.blocks, self.mass, self.peak = 0.0 if aside else 1.0, 0, 0.0, 0.0
+
+
+Block = tuple[tuple[Element, ...], str, int]
+
+
+def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order: path, text with single spaces, and characters of it in links.
 
     Unclosed and stray tags are taken as browsers do in the common cases: a paragraph
     ends where the next block starts, an end tag closes what is open inside it, and one
     without a start is ignored.
     """
-    out, path, text, linked, in_link, at = [], [], [], 0, False, 0
+    out, path, text, linked, in_link, at = [], [Element("")], [], 0, False, 0
 
     def flush():
         nonlocal linked
         block = " ".join("".join(text).split())
         if block:
-            out.append((tuple(step for _, step in path), block, linked))
+            out.append((tuple(path), block, min(linked, len(block))))
         text.clear()
         linked = 0
 
@@ -94,54 +111,84 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         elif tag in INLINE:
             in_link = not ends if tag == "a" else in_link
         elif ends:
-            open_at = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), None)
+            open_at = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == tag), None)
             if open_at is not None:
                 flush()
                 del path[open_at:]
         else:
             flush()
-            if path and path[-1][0] == "p":
+            if path[-1].tag == "p":
                 path.pop()
-            if path and path[-1][0] in SELF_CLOSING.get(tag, ()):
+            if path[-1].tag in SELF_CLOSING.get(tag, ()):
                 path.pop()
             if tag not in VOID and not attributes.endswith("/"):
-                path.append((tag, _step(tag, attributes)))
+                path.append(Element(tag, attributes))
     flush()
     return out
 
 
-def path_scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], float]:
-    """A score from 0 to 1 for each path of a page."""
+def path_ratios(found: list[Block]) -> list[tuple[float, bool]]:
+    """For each block, its path's unlinked characters a block, raised by punctuation; and whether the path is mostly links."""
+    paths = [tuple([e.step for e in path]) for path, _, _ in found]
     sums = defaultdict(lambda: [0, 0, 0, 0])
-    for path, text, linked in found:
-        s = sums[path]
+    for p, (_, text, linked) in zip(paths, found):
+        s = sums[p]
         for i, value in enumerate((1, len(text), sum(map(text.count, ".,;:!?")), linked)):
             s[i] += value
-    ratio = {p: (length - min(linked, length)) / n * (1 + marks / n) for p, (n, length, marks, linked) in sums.items()}
-    beside = defaultdict(float)
-    for p, r in ratio.items():
-        beside[p[:-1]] = max(beside[p[:-1]], r)
-    main = any(not _aside(p) and MAIN & set(p) for p in ratio)
-    fused = {}
-    for p, r in ratio.items():
-        if _aside(p) or main and not MAIN & set(p):
-            fused[p] = 0.0
-        else:
-            # Headings and short paragraphs share the standing of the text around them.
-            fused[p] = 1.0 if main else (r + beside[p[:-1]]) / 2
-    best = max(fused.values(), default=0.0)
-    return {p: f / best if best else 0.0 for p, f in fused.items()}
-
-
-def _aside(path: tuple[str, ...]) -> bool:
-    return any(step[0] == "!" for step in path)
+    ratio = {p: ((length - linked) / n * (1 + marks / n), 2 * linked > length) for p, (n, length, marks, linked) in sums.items()}
+    return [ratio[p] for p in paths]
+
+
+def block_scores(found: list[Block]) -> list[float]:
+    """A score from 0 to 1 for each block of a page."""
+    in_main = [any(e.tag in MAIN for e in path) and all(e.weight for e in path) for path, _, _ in found]
+    if any(in_main):
+        return [float(x) for x in in_main]
+    ratios = path_ratios(found)
+    for path, _, _ in found:
+        for e in path:
+            e.blocks += 1
+    total = 0.0
+    for (path, _, _), (ratio, _) in zip(found, ratios):
+        # Text that is all links still counts a little in an article.
+        mass = (ratio * IN_MAIN + 1 if any(e.tag in MAIN for e in path) else ratio) * prod(e.weight for e in path)
+        total += mass
+        for e in path:
+            e.mass += mass
+    if not total:
+        return [0.0] * len(found)
+    # Elements with more than half of the sum lie within each other.
+    most = max(([e for e in path if 2 * e.mass > total] for path, _, _ in found), key=len)
+    holders = [e for e in most if e.tag in HOLDERS and e.blocks > 1] or most[:1]
+    mains = [e for e in most if e.tag == "main"]
+    main = next((e for e in most if e.tag == "article"), mains[-1] if mains else holders[-1])
+    weights = [prod(e.weight for e in path) for path, _, _ in found]
+    for (path, _, _), (ratio, _), weight in zip(found, ratios, weights):
+        for e in path:
+            e.peak = max(e.peak, ratio * weight)
+    return [
+        _standing(path, main, most, ratio, links) * weight for (path, _, _), (ratio, links), weight in zip(found, ratios, weights)
+    ]
+
+
+def _standing(path: tuple[Element, ...], main: Element, most: list[Element], ratio: float, links: bool) -> float:
+    """That of the main element for blocks in it, else half of the best ratio in the nearest element that can hold a text.
+
+    Articles within the main element stand for themselves, and what is around a main article doesn't share its ratio.
+    """
+    if main.tag not in PAGE and main in path and not any(e.tag == "article" for e in path[path.index(main) + 1 :]):
+        return 1.0
+    best = most[0].peak
+    if links or not best:
+        return 0.0
+    near = next((e for e in reversed(path) if e.tag == "article" or e.tag in HOLDERS and e.blocks > 1), path[0])
+    return (ratio if main.tag in MAIN and near in most else near.peak) / best / 2
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks in page order, one to a line; empty if there are none."""
     found = blocks(html or "")
-    scores = path_scores(found)
-    return "\n".join(text for path, text, _ in found if scores[path] >= THRESHOLD)
+    return "\n".join(text for (_, text, _), score in zip(found, block_scores(found)) if score >= THRESHOLD)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

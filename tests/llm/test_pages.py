@@ -22,6 +22,17 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+PROSE = "A long paragraph, made up for this test; it has marks, and words enough to stand out. " * 4
+BODY = f"<p>{PROSE}</p><p>{PROSE}</p>"
+LINES = "\n".join([PROSE.strip()] * 2)
+
+
+def test_short_parts_of_a_text_without_article():
+    parts = "<ul><li>One</li><li>Two</li></ul><table><tr><td>3</td><td>4</td></tr></table><blockquote><p>Quoted</p></blockquote>"
+    page = f"<body><div><a href='/'>Home</a></div><div>{BODY}{parts}</div><div class='ad'>Buy.</div></body>"
+    assert html_text.main_text(page) == f"{LINES}\nOne\nTwo\n3\n4\nQuoted"
+
+
 def test_archives_round_trip(spark, scratch):
     # Made-up payloads: copies on both sides of the size limit, record marks inside a payload, odd URLs, a null page.
     big, small, tricky = "é" * 600, "x" * 999, "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 40
