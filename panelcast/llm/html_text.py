@@ -141,9 +141,6 @@ def path_ratios(found: list[Block]) -> list[tuple[float, bool]]:
 
 def block_scores(found: list[Block]) -> list[float]:
     """A score from 0 to 1 for each block of a page."""
-    in_main = [any(e.tag in MAIN for e in path) and all(e.weight for e in path) for path, _, _ in found]
-    if any(in_main):
-        return [float(x) for x in in_main]
     ratios = path_ratios(found)
     for path, _, _ in found:
         for e in path:

@@ -27,6 +27,12 @@ BODY = f"<p>{PROSE}</p><p>{PROSE}</p>"
 LINES = "\n".join([PROSE.strip()] * 2)
 
 
+def test_text_beside_article_teasers():
+    teasers = "<article><h2><a href='/1'>Another story</a></h2><p>One line of it.</p></article>" * 5
+    for around in ("body", "main"):
+        assert html_text.main_text(f"<{around}><div><h1>Title</h1>{BODY}</div>{teasers}</{around}>") == f"Title\n{LINES}"
+
+
 def test_short_parts_of_a_text_without_article():
     parts = "<ul><li>One</li><li>Two</li></ul><table><tr><td>3</td><td>4</td></tr></table><blockquote><p>Quoted</p></blockquote>"
     page = f"<body><div><a href='/'>Home</a></div><div>{BODY}{parts}</div><div class='ad'>Buy.</div></body>"
