@@ -23,8 +23,11 @@ from panelcast.sources.io import table_path
 
 #: Blocks that score below this share of the best are left out.
 THRESHOLD = 0.2
-#: Weight of text in an article or main element.
+#: Weight of text in an article or main element, and under a name that marks something else.
 IN_MAIN = 2.0
+NAMED_ASIDE = 0.1
+#: An element with just such a name and fewer characters than this is what its name says.
+NOTICE = 200
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
@@ -43,7 +46,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset("script style noscript template textarea iframe object svg math title select option button".split())
 _UNSEEN_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in UNSEEN}
 #: Elements, and words in class names, ids and roles, that mark something else than the main text.
-ASIDE = frozenset("head nav header footer aside form dialog menu".split())
+ASIDE = frozenset("head nav header footer aside dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
     "header menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social "
@@ -60,14 +63,23 @@ SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr
 class Element:
     """An element of a page, with sums over the text blocks in it."""
 
-    __slots__ = ("tag", "step", "weight", "blocks", "mass", "peak")
+    __slots__ = ("tag", "step", "named", "exact", "weight", "blocks", "length", "holds_main", "mass", "peak")
 
     def __init__(self, tag: str, attributes: str = "") -> None:
-        names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+        names = {n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
         self.tag = tag
-        aside = tag in ASIDE or tag not in PAGE and bool(names & ASIDE_NAMES)
-        self.step = f"!{tag}" if aside else tag
-        self.weight, self.blocks, self.mass, self.peak = 0.0 if aside else 1.0, 0, 0.0, 0.0
+        self.exact = tag == "form" or bool(names & ASIDE_NAMES)
+        self.named = tag not in PAGE and (self.exact or any(ASIDE_NAMES & set(re.split("[_-]+", n)) for n in names))
+        self.step = f"!{tag}" if self.named else tag
+        self.blocks = self.length = 0
+        self.weight, self.mass, self.peak, self.holds_main = 1.0, 0.0, 0.0, False
+
+    def weigh(self) -> None:
+        """Set the weight by tag and names, once the text in the element is summed up."""
+        if self.tag in ASIDE:
+            self.weight = 0.0
+        elif self.named:
+            self.weight = 0.0 if self.exact and self.length < NOTICE and not self.holds_main else NAMED_ASIDE
 
 
 Block = tuple[tuple[Element, ...], str, int]
@@ -142,9 +154,15 @@ def path_ratios(found: list[Block]) -> list[tuple[float, bool]]:
 def block_scores(found: list[Block]) -> list[float]:
     """A score from 0 to 1 for each block of a page."""
     ratios = path_ratios(found)
-    for path, _, _ in found:
-        for e in path:
+    for path, text, linked in found:
+        holds_main = False
+        for e in reversed(path):
             e.blocks += 1
+            e.length += len(text) - linked
+            holds_main = holds_main or e.tag in MAIN
+            e.holds_main = e.holds_main or holds_main
+    for e in {e for path, _, _ in found for e in path}:
+        e.weigh()
     total = 0.0
     for (path, _, _), (ratio, _) in zip(found, ratios):
         # Text that is all links still counts a little in an article.
@@ -154,8 +172,10 @@ def block_scores(found: list[Block]) -> list[float]:
             e.mass += mass
     if not total:
         return [0.0] * len(found)
-    # Elements with more than half of the sum lie within each other.
+    # Elements with more than half of the sum lie within each other. They are not beside the text, whatever their names.
     most = max(([e for e in path if 2 * e.mass > total] for path, _, _ in found), key=len)
+    for e in most:
+        e.weight = 1.0
     holders = [e for e in most if e.tag in HOLDERS and e.blocks > 1] or most[:1]
     mains = [e for e in most if e.tag == "main"]
     main = next((e for e in most if e.tag == "article"), mains[-1] if mains else holders[-1])

@@ -39,6 +39,15 @@ def test_short_parts_of_a_text_without_article():
     assert html_text.main_text(page) == f"{LINES}\nOne\nTwo\n3\n4\nQuoted"
 
 
+@pytest.mark.parametrize("start", [
+    "<main class='content with-sidebar'>", "<div id='page' class='no-sidebar'>", "<article class='post social'>",
+    "<div class='header-fixed'><article class='social'>",
+])
+@pytest.mark.parametrize("body, text", [(BODY, LINES), ("<p>Short.</p><p>Text.</p>", "Short.\nText.")])
+def test_names_do_not_hide_the_text(start, body, text):
+    assert html_text.main_text(f"<nav>no</nav>{start}{body}<div class='comments'><p>no</p></div>") == text
+
+
 def test_archives_round_trip(spark, scratch):
     # Made-up payloads: copies on both sides of the size limit, record marks inside a payload, odd URLs, a null page.
     big, small, tricky = "é" * 600, "x" * 999, "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 40
