@@ -3,7 +3,9 @@
 Word counts cover the whole training corpus. They put every word into one of 256 classes:
 frequent words are classes of their own, the others share one by how often they occur and
 how they end. The neural part predicts the class of a token from the classes of the two
-before it; within its class a word has its share of the counts. Words never seen in
+before it. Within the classes, a number of words that grows with the vocabulary have
+vectors of their own, in groups of about equal size: the same context predicts the group, then the word. The
+other words of a class have their share of its counts. Words never seen in
 training are one more type, whose share is estimated from words seen once and twice. So
 the probabilities of all types sum to one after any context.
 
@@ -36,6 +38,12 @@ START = CLASSES
 DIMENSIONS = 24
 NOISE = 24
 BATCH = 2048
+#: What Adagrad's sums of squares begin with for word vectors: rare words then move little.
+SQUARES = 0.1
+#: Spread of the random part of the contexts that word vectors see.
+APART = 0.3
+#: So many words for each square root of a type have vectors of their own.
+OWN_WORDS = 32
 END = b"\n"
 
 
@@ -102,7 +110,11 @@ def _band(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(np.array(BANDS), counts, side="right") - 1
 
 
-def _total(part: pa.Table) -> pa.Table:
+def _own_words(n_types: int) -> int:
+    return FREQUENT + int(OWN_WORDS * n_types**0.5)
+
+
+def _total(part: pa.Table, n_ranges: int) -> pa.Table:
     """Answer each shard with corpus-wide counts; one more row (shard -1) sums up the range itself."""
     sent = [unpack(h) for h in part.column("hashes").to_pylist()]
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in part.column("counts").to_pylist()])
@@ -113,7 +125,8 @@ def _total(part: pa.Table) -> pa.Table:
     held, ending = totals[seen], (hashes[seen] % np.uint64(ENDINGS)).astype(np.int64)
     group = _band(held) * ENDINGS + ending
     size = len(BANDS) * ENDINGS
-    top = np.argsort(-held, kind="stable")[:FREQUENT]
+    # Twice a range's even share of the most frequent words.
+    top = np.argsort(-held, kind="stable")[: FREQUENT + 2 * _own_words(len(held) * n_ranges) // n_ranges]
     summary = {
         "words": np.bincount(group, held, size).astype(np.int64).tolist(),
         "types": np.bincount(group, minlength=size).tolist(),
@@ -135,20 +148,135 @@ _SUMMARY_ARROW = pa.struct([
 ])
 
 
+@dataclass
+class WordTree:
+    """Words with vectors of their own: classes split into groups, and groups into words.
+
+    The branches of a node lie side by side. The first nodes are the classes of less frequent
+    words; the last branch of each is for all its words without a vector.
+    """
+
+    hashes: np.ndarray
+    branches: np.ndarray
+    starts: np.ndarray
+    parents: np.ndarray
+    bias: np.ndarray
+    rest: np.ndarray
+    rest_words: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, counts: np.ndarray, class_words: np.ndarray) -> "WordTree":
+        """From the words, the most frequent first, and the number of tokens in each class."""
+        group = _band(counts) * ENDINGS + (hashes % np.uint64(ENDINGS)).astype(np.int64)
+        rest_words = class_words - np.bincount(group, counts, len(class_words)).astype(np.int64)
+        rest, tops, lower, placed = np.full(len(class_words), -1), [], [], []
+        n = 0
+        for c in range(len(class_words)):
+            words = np.flatnonzero(group == c)
+            sets = np.array_split(words, int(np.ceil(len(words) ** 0.5))) if len(words) else []
+            tops.append(np.array([counts[x].sum() for x in sets] + [rest_words[c]] * bool(sets), float))
+            placed += [(n + i, x) for i, x in enumerate(sets)]
+            n += len(tops[-1])
+            rest[c] = n - 1 if sets else -1
+        lower = [counts[x].astype(float) for _, x in placed]
+        nodes = tops + lower
+        sizes = np.array([len(x) for x in nodes])
+        bias = np.concatenate([np.log(np.maximum(x, 1e-9) / max(x.sum(), 1e-9)) for x in nodes])
+        branches = np.empty((2, len(hashes)), np.int64)
+        for (up, x), start in zip(placed, n + np.cumsum([0, *map(len, lower)])):
+            branches[0, x], branches[1, x] = up, start + np.arange(len(x))
+        order = np.argsort(hashes)
+        return cls(hashes[order], branches[:, order], np.r_[0, np.cumsum(sizes)], np.repeat(np.arange(len(nodes)), sizes),
+                   bias.astype(np.float32), rest, rest_words)
+
+    def steps(self, hashes: np.ndarray, group: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two branches that lead to each word, -1 for none; and the tokens of all words that end there without a vector."""
+        out = np.stack([self.rest[group], np.full(len(hashes), -1)])
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            own = self.hashes[at] == hashes
+            out[:, own] = self.branches[:, at[own]]
+        return out, self.rest_words[group]
+
+    def decisions(self, steps: np.ndarray, rows: np.ndarray):
+        """For each node that the steps of these rows pass: its number, the rows, and the branches they take."""
+        taken = steps[:, rows]
+        level, at = np.nonzero(taken >= 0)
+        branch = taken[level, at]
+        node = self.parents[branch]
+        order = np.argsort(node.astype(np.uint16) if len(self.starts) < 1 << 16 else node, kind="stable")
+        ends = np.cumsum(np.bincount(node, minlength=len(self.starts) - 1))
+        where, branch = rows[at[order]], branch[order]
+        for k in np.flatnonzero(np.diff(ends, prepend=0)):
+            part = slice(ends[k - 1] if k else 0, ends[k])
+            yield k, where[part], branch[part] - self.starts[k]
+
+
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    logits -= logits.max(1, keepdims=True)
+    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
+    return logits
+
+
+class WordVectors:
+    """A vector and a bias for each branch of the tree; the context vectors are given and stay as they are.
+
+    A fixed random part keeps contexts apart that the class model has no reason to tell apart.
+    """
+
+    def __init__(self, tree: WordTree, context: "LogBilinear", weights: np.ndarray | None = None) -> None:
+        self.tree = tree
+        apart = np.random.default_rng(11).normal(0, APART, (2, CLASSES + 1, DIMENSIONS)).astype(np.float32)
+        self.one, self.two = context.one + apart[0], context.two + apart[1]
+        start = np.c_[np.zeros((len(tree.bias), DIMENSIONS), np.float32), tree.bias]
+        self.weights = start if weights is None else weights
+
+    def _given(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        return np.c_[self.one[one] + self.two[two], np.ones(len(one), np.float32)]
+
+    def train(self, steps: np.ndarray, one: np.ndarray, two: np.ndarray, rows: np.ndarray, rate: float = 0.1) -> np.ndarray:
+        """One pass of Adagrad steps on the exact probabilities; returns how many tokens passed each branch's node."""
+        passed = np.zeros(len(self.tree.starts) - 1, np.float32)
+        for k, where, branch in self.tree.decisions(steps, np.random.default_rng(len(rows)).permutation(rows)):
+            passed[k] = len(where)
+            w = self.weights[self.tree.starts[k] : self.tree.starts[k + 1]]
+            if len(w) < 2:
+                continue
+            squares = np.full_like(w, SQUARES)
+            for i in range(0, len(where), BATCH // 4):
+                x, b = self._given(one[where[i : i + BATCH // 4]], two[where[i : i + BATCH // 4]]), branch[i : i + BATCH // 4]
+                error = -np.exp(_log_softmax(x @ w.T))
+                error[np.arange(len(b)), b] += 1
+                g = error.T @ x / np.float32(len(b) ** 0.5)
+                squares += g * g
+                w += rate * g / np.sqrt(squares)
+        return passed[self.tree.parents]
+
+    def scores(self, steps: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """log10 probability of each token's steps after its context."""
+        out = np.zeros(len(one))
+        for k, where, branch in self.tree.decisions(steps, np.arange(len(one))):
+            w = self.weights[self.tree.starts[k] : self.tree.starts[k + 1]]
+            for i in range(0, len(where) if len(w) > 1 else 0, BATCH):
+                at, b = where[i : i + BATCH], branch[i : i + BATCH]
+                out[at] += _log_softmax(self._given(one[at], two[at]) @ w.T)[np.arange(len(b)), b]
+        return out / np.log(10)
+
+
 @dataclass
 class Vocabulary:
-    """What the whole corpus says about its words, in a size that doesn't depend on it."""
+    """What the whole corpus says about its words, in a size that grows with the root of their number."""
 
     n_tokens: int
     n_types: int
     top: np.ndarray
     class_words: np.ndarray
     unseen_share: float
+    tree: "WordTree"
 
     @classmethod
     def of(cls, answers: DataFrame) -> "Vocabulary":
         own = answers.filter("shard = -1").select("summary.*")
-        top = own.select(F.explode("top").alias("t")).select("t.*").orderBy(F.desc("count"), "hash").limit(FREQUENT).collect()
         size = len(BANDS) * ENDINGS
         sums = own.agg(
             F.sum("twice").alias("twice"),
@@ -157,21 +285,27 @@ class Vocabulary:
         words = np.array([sums[f"words{i}"] or 0 for i in range(size)], np.int64)
         types = np.array([sums[f"types{i}"] or 0 for i in range(size)], np.int64)
         n_tokens, n_types, once = int(words.sum()), int(types.sum()), int(types[:ENDINGS].sum())
-        hashes = np.array([r["hash"] for r in top], np.int64).view(np.uint64)
-        counts = np.array([r["count"] for r in top], np.int64)
-        if len(top):
+        top = own.select(F.explode("top").alias("t")).select("t.*").orderBy(F.desc("count"), "hash").limit(_own_words(n_types)).toArrow()
+        hashes, counts = top.column("hash").to_numpy().view(np.uint64), top.column("count").to_numpy()
+        # Words seen once have no context to learn from.
+        others = slice(FREQUENT, max(FREQUENT, int((counts > 1).sum())))
+        tree_hashes, tree_counts = hashes[others], counts[others]
+        hashes, counts = hashes[:FREQUENT], counts[:FREQUENT]
+        if len(hashes):
             np.subtract.at(words, _band(counts) * ENDINGS + (hashes % np.uint64(ENDINGS)).astype(np.int64), counts)
         # Of the next tokens that training saw at most once, this share will be new ones.
         unseen = (once + 1) / (once + 2 * (sums["twice"] or 0) + 2)
         frequent = np.zeros(FREQUENT, np.int64)
         frequent[: len(counts)] = counts
         order = np.argsort(hashes)
-        return cls(n_tokens, n_types, np.stack([hashes[order], order.astype(np.uint64)]), np.r_[frequent, words], unseen)
+        return cls(n_tokens, n_types, np.stack([hashes[order], order.astype(np.uint64)]), np.r_[frequent, words], unseen,
+                   WordTree.of(tree_hashes, tree_counts, words))
 
-    def classes(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's class, and the log10 of its share in that class."""
+    def classes(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's class, its two steps in the tree of words, and the log10 of its share in where they lead."""
         group = np.maximum(_band(counts), 0) * ENDINGS + (hashes % np.uint64(ENDINGS)).astype(np.int64)
-        share = counts / np.maximum(self.class_words[FREQUENT + group], 1)
+        steps, rest = self.tree.steps(hashes, group, counts)
+        share = np.where(steps[1] >= 0, 1.0, counts / np.maximum(rest, 1))
         once = group < ENDINGS
         share[once] *= 1 - self.unseen_share
         # Unseen words are one type; the endings of those seen once tell how it splits over their classes.
@@ -181,7 +315,8 @@ class Vocabulary:
             at = np.minimum(np.searchsorted(self.top[0], hashes), self.top.shape[1] - 1)
             frequent = self.top[0][at] == hashes
             out[frequent], share[frequent] = self.top[1][at][frequent].astype(np.int64), 1.0
-        return out, np.log10(np.clip(share, 1e-300, 1.0))
+            steps[:, frequent] = -1
+        return out, steps, np.log10(np.clip(share, 1e-300, 1.0))
 
 
 def _summed(groups: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
@@ -264,49 +399,77 @@ def _answered(answers: pa.Table) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(c, np.int64) for c in counts)])
 
 
-def _refine(text: str, vocabulary: Vocabulary, noise: np.ndarray, start: bytes):
-    """Train on one shard from the given start; the result weighs as much as its tokens."""
+_MODELS = "n double, weights binary, branches binary, passed binary, vectors binary"
 
-    def refine(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return pa.table({"shard": pa.array([], pa.int32()), "n": pa.array([], pa.float64()), "weights": pa.array([], pa.binary())})
-        s = Shard.of(table, text)
-        target, one, two = s.contexts(vocabulary.classes(s.hashes, _answered(answers))[0])
-        model = LogBilinear.unpacked(start)
-        model.train(target[s.training], one[s.training], two[s.training], noise)
-        return pa.table({
-            "shard": pa.array([table.column("shard")[0].as_py()], pa.int32()),
-            "n": pa.array([float(s.training.sum())]), "weights": pa.array([model.packed()], pa.binary()),
-        })
 
-    return refine
+def _model(n: float, weights: bytes, passed: np.ndarray, vectors: np.ndarray) -> pa.Table:
+    """One row: the class model, and the vectors of those branches whose node some tokens passed."""
+    seen = np.flatnonzero(passed).astype(np.int32)
+    row = {"weights": weights, "branches": seen.tobytes(), "passed": passed[seen].astype(np.float32).tobytes(),
+           "vectors": vectors[seen].astype(np.float32).tobytes()}
+    return pa.table({"n": pa.array([n])} | {k: pa.array([v], pa.binary()) for k, v in row.items()})
 
 
-def _average(models: pa.Table) -> pa.Table:
-    total, n = np.zeros(1), 0.0
-    for weight, packed in zip(models.column("n").to_pylist(), models.column("weights").to_pylist()):
-        total = total + weight * np.frombuffer(packed, np.float32).astype(np.float64)
-        n += weight
-    mean = (total / n if n else total).astype(np.float32).tobytes()
-    return pa.table({"n": pa.array([n]), "weights": pa.array([mean], pa.binary())})
+def _refine(text: str, vocabulary: Vocabulary, noise: np.ndarray, start: bytes, with_words: bool):
+    """Train on one shard from the given start; the result weighs as much as its tokens."""
 
+    def refine(table: pa.Table, answers: pa.Table) -> pa.Table:
+        s = Shard.of(table, text) if table.num_rows else None
+        if s is None or not s.training.any():
+            return _model(0.0, start, np.zeros(0), np.zeros((0, DIMENSIONS + 1))).append_column("shard", pa.array([0], pa.int32()))
+        classes, steps, _ = vocabulary.classes(s.hashes, _answered(answers))
+        target, one, two = s.contexts(classes)
+        model, words = LogBilinear.unpacked(start), WordVectors(vocabulary.tree, LogBilinear.unpacked(start))
+        passed = np.zeros(len(words.weights))
+        if with_words:
+            passed = words.train(steps[:, s.ids], one, two, np.flatnonzero(s.training))
+        model.train(target[s.training], one[s.training], two[s.training], noise)
+        out = _model(float(s.training.sum()), model.packed(), passed, words.weights)
+        return out.append_column("shard", pa.array([table.column("shard")[0].as_py()], pa.int32()))
 
-def _averaged(models: DataFrame, start: bytes) -> bytes:
-    """Mean weights: first within 32 groups on the executors, then of those."""
-    means = models.filter("n > 0").withColumn("g", F.pmod("shard", F.lit(32))).groupBy("g").applyInArrow(_average, "n double, weights binary")
-    rows = means.collect()
-    if not rows:
-        return start
-    table = pa.table({"n": [r["n"] for r in rows], "weights": pa.array([bytes(r["weights"]) for r in rows], pa.binary())})
-    return _average(table).column("weights")[0].as_py()
+    return refine
 
 
-def _score(text: str, vocabulary: Vocabulary, weights: bytes):
+def _average(n_branches: int):
+    """Mean weights: of the class model by tokens, of each branch by the tokens that passed its node."""
+
+    def average(key: tuple, models: pa.Table) -> pa.Table:
+        total, n = np.zeros(1), 0.0
+        passed, vectors = np.zeros(n_branches), np.zeros((n_branches, DIMENSIONS + 1))
+        for m in models.select(["n", "weights", "branches", "passed", "vectors"]).to_pylist():
+            total = total + m["n"] * np.frombuffer(m["weights"], np.float32).astype(np.float64)
+            n += m["n"]
+            at, weight = np.frombuffer(m["branches"], np.int32), np.frombuffer(m["passed"], np.float32)
+            passed[at] += weight
+            vectors[at] += weight[:, None] * np.frombuffer(m["vectors"], np.float32).reshape(-1, DIMENSIONS + 1)
+        mean = _model(n, (total / n).astype(np.float32).tobytes(), passed, vectors / np.maximum(passed, 1)[:, None])
+        return mean.append_column("shard", pa.array([key[0].as_py()], pa.int32()))
+
+    return average
+
+
+def _averaged(models: DataFrame, n: int, start: bytes, tree: WordTree) -> tuple[bytes, np.ndarray]:
+    """Mean weights of the class model and of the words, about 16 models at a time: no task holds many."""
+    average, vectors = _average(len(tree.bias)), np.c_[np.zeros((len(tree.bias), DIMENSIONS), np.float32), tree.bias]
+    models = models.filter("n > 0")
+    while True:
+        n = -(-n // 16)
+        models = models.groupBy(F.pmod("shard", F.lit(n)).alias("g")).applyInArrow(average, f"{_MODELS}, shard int")
+        if n == 1:
+            break
+    mean = models.first()
+    if mean is None:
+        return start, vectors
+    vectors[np.frombuffer(mean["branches"], np.int32)] = np.frombuffer(mean["vectors"], np.float32).reshape(-1, DIMENSIONS + 1)
+    return bytes(mean["weights"]), vectors
+
+
+def _score(text: str, vocabulary: Vocabulary, weights: bytes, words: WordVectors):
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         s, counts = Shard.of(table, text), _answered(answers)
-        classes, shares = vocabulary.classes(s.hashes, counts)
+        classes, steps, shares = vocabulary.classes(s.hashes, counts)
         target, one, two = s.contexts(classes)
-        model = _class_table(weights)[two, one, target] + shares[s.ids]
+        model = _class_table(weights)[two, one, target] + shares[s.ids] + words.scores(steps[:, s.ids], one, two)
         n, v = vocabulary.n_tokens, vocabulary.n_types
         base = (np.log10(counts + 1.0) - np.log10(n + v + 1.0))[s.ids]
         starts = np.r_[0, s.ends[:-1]]
@@ -335,22 +498,24 @@ def score_documents(
     """
     docs = without(docs, "n_tokens", "n_known", "base_score", "score", "train_tokens", "shard", "training")
     docs, n = in_shards(docs.withColumn("training", F.coalesce(training, F.lit(False))), key, text, shard_bytes)
-    counted = docs.groupBy("shard").applyInArrow(_count(text, -(-n // 4)), "shard int, part int, hashes binary, counts binary")
+    n_ranges = -(-n // 4)
+    counted = docs.groupBy("shard").applyInArrow(_count(text, n_ranges), "shard int, part int, hashes binary, counts binary")
     answers = materialise(
-        counted.groupBy("part").applyInArrow(_total, f"shard int, part int, counts binary, summary {_SUMMARY}"), "word-counts"
+        counted.groupBy("part").applyInArrow(lambda part: _total(part, n_ranges), f"shard int, part int, counts binary, summary {_SUMMARY}"), "word-counts"
     )
     vocabulary = Vocabulary.of(answers)
     replies = answers.filter("shard >= 0").select("shard", "part", "counts")
     noise = (vocabulary.class_words + 1.0) ** 0.9
     noise /= noise.sum()
     weights = LogBilinear.start(noise).packed()
-    for shards in (F.col("shard") == 0, F.lit(True)):
-        own, told = docs.filter(shards).groupBy("shard"), replies.filter(shards).groupBy("shard")
-        refined = own.cogroup(told).applyInArrow(_refine(text, vocabulary, noise, weights), "shard int, n double, weights binary")
-        weights = _averaged(refined, weights)
+    for shards, with_words in ((F.col("shard") == 0, False), (F.lit(True), True)):
+        own, told, context = docs.filter(shards).groupBy("shard"), replies.filter(shards).groupBy("shard"), weights
+        refined = own.cogroup(told).applyInArrow(_refine(text, vocabulary, noise, weights, with_words), f"{_MODELS}, shard int")
+        weights, vectors = _averaged(refined, n if with_words else 1, weights, vocabulary.tree)
+    words = WordVectors(vocabulary.tree, LogBilinear.unpacked(context), vectors)
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name not in ("shard", "training", text)]
     schema = ", ".join([*kept, "n_tokens long, n_known long, base_score double, score double, train_tokens long"])
-    return docs.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(_score(text, vocabulary, weights), schema)
+    return docs.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(_score(text, vocabulary, weights, words), schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,6 +165,32 @@ def test_mix_reaches_its_targets(docs):
     assert {r["doc_id"]: r["count"] for r in mixed} == {r["doc_id"]: r["copies"] for r in rows if r["copies"]}
 
 
+def test_less_frequent_words_have_a_context_of_their_own(spark):
+    # Made-up words of one ending and one count: half of them follow "alpha", the others "beta".
+    pairs = [f"{before} {start}{i}zz" for before, start in (("alpha", "x"), ("beta", "y")) for i in range(40)]
+    filler = " ".join(f"common{i}" for i in range(200))
+    texts = [" ".join(random.Random(i).sample(pairs, 80)) for i in range(600)] + [filler] * 700
+    asked = ["alpha x7zz", "alpha y7zz", "beta y7zz", "beta x7zz"]
+    docs = spark.createDataFrame(list(enumerate(asked + texts)), "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, F.col("doc_id") > 3).filter("doc_id < 4").collect()}
+    assert score[0] > score[1] + 0.1 and score[2] > score[3] + 0.1
+
+
+def test_words_of_a_class_share_its_probability():
+    rng = np.random.default_rng(2)
+    hashes, counts = rng.integers(0, 1 << 63, 900).astype(np.uint64), np.sort(rng.integers(2, 3000, 900))[::-1]
+    size = len(language_model.BANDS) * language_model.ENDINGS
+    tree = language_model.WordTree.of(hashes, counts, np.full(size, 10**6))
+    group = language_model._band(counts) * language_model.ENDINGS + (hashes % np.uint64(language_model.ENDINGS)).astype(np.int64)
+    words = language_model.WordVectors(tree, language_model.LogBilinear.start(np.full(256, 1 / 256)))
+    words.weights = rng.normal(0, 1, words.weights.shape).astype(np.float32)
+    # Each class's words with vectors, and one that stands for its others.
+    held = np.unique(group)
+    steps = np.c_[tree.steps(hashes, group, counts)[0], [tree.rest[held], np.full(len(held), -1)]]
+    at = np.full(steps.shape[1], 5)
+    assert np.bincount(np.r_[group, held], 10 ** words.scores(steps, at, at))[held] == pytest.approx(1, abs=1e-4)
+
+
 def test_language_model_is_normalised_and_beats_word_counts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     held_out = F.col("doc_id") % 5 == 0
