@@ -13,7 +13,7 @@ NOTICE = "This program is free software: you can redistribute it and/or modify i
 
 TEXTS = [
     None, "", " .,\n", "word", "Released under the MIT License.", "UNDER the\tMIT-license under the mit license",
-    "Licensed under the Apache License, Version 2.0.", "licensed under cc by-nc 4.0. CC BY-NC-SA", "Übung mit. Licht mit, license",
+    "Licensed under the Apache License, Version 2.0.", "licensed under cc by-nc 4.0. CC BY-NC-SA", "Übung mit. Licht mit, Lizenz",
     "This work is licensed under the GNU General Public License, version 3.", "All rights reserved.", NOTICE, NOTICE + ", version 3",
     "SPDX-License-Identifier: GPL-2.0-or-later", "the BSD 3-clause license; BSD license", "ünder the mit license é" * 3,
     "under the mit license " * 3000 + "word " * 30_000, "apache license version 20", "creative commons attribution noncommercial license",
