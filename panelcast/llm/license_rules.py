@@ -156,5 +156,6 @@ PHRASES = [pinned("mit", "under the mit license"), pinned("apache-2", "apache li
 SIGNATURES = (
     PHRASES
     + [Signature(label, word, words.format(name=name), rank, weight) for label, word, name in NAMES for rank, weight, words in WORDINGS]
+    + [Signature(label, word, name, 2, 0.7) for label, word, name in NAMES if label.startswith("cc-by-")]  # names that stand alone
     + [Signature(label, word, words, 1, 0.9 if label != "all-rights-reserved" else 0.5) for label, word, words in SENTENCES]
 )
