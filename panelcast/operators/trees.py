@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,33 +49,6 @@ def random_forest(
     )
 
 
-def boosted_trees(
-    iters: int = 200, seed: int = 42, label: str = "target", depth: int = 5, min_leaf: int = 20,
-    validation_col: str | None = None, validation_tol: float = 1e-7, max_bins: int = 255,
-) -> GBTRegressor:
-    """Gradient boosting of small regression trees at learning rate 0.1 on squared error.
-
-    With ``validation_col`` the rows flagged true are held out and boosting stops once
-    their error no longer improves by more than ``validation_tol`` (relative).
-    """
-    extra = {"validationIndicatorCol": validation_col, "validationTol": validation_tol} if validation_col else {}
-    return GBTRegressor(
-        **extra,
-        featuresCol="features",
-        labelCol=label,
-        predictionCol="prediction",
-        maxIter=iters,
-        stepSize=0.1,
-        maxDepth=depth,
-        minInstancesPerNode=min_leaf,
-        maxBins=max_bins,
-        lossType="squared",
-        cacheNodeIds=True,
-        maxMemoryInMB=64,
-        seed=seed,
-    )
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Repartition to the cluster's parallelism when the input has fewer partitions.
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.functions.stats import sample_sd
-from panelcast.operators import features, linear, metrics, trees, validation
+from panelcast.operators import boosting, features, linear, metrics, trees, validation
+from panelcast.operators.tree_growth import Ensemble
 from panelcast.plans.common import output_folder, report_counts, saved_rows, scored, train_test, train_with_folds
 from panelcast.plans.sqltext import PANEL_ROWS_CTE, SAVED_CTE
 from panelcast.sources.io import json_report, read_feature_rows, read_panel, write_table
@@ -242,22 +243,31 @@ def random_forest_next_day(spark: SparkSession, data_dir: str, n_trees: int = 15
     return out.withColumn("resid", F.col("target") - F.col("prediction")).select(*SCORED_COLUMNS)
 
 
-def boosted_trees_next_day(spark: SparkSession, data_dir: str, iters: int = 200) -> DataFrame:
-    """Gradient-boosted trees on the median-filled, unscaled script features, fitted on every training row."""
+def fit_boosted(train: DataFrame, feats, fill, rounds: int = 200) -> tuple[Ensemble, list[boosting.Round]]:
+    """Boosted trees on median-filled features; a seeded tenth of the rows decides how many."""
+    tenth = F.pmod(F.xxhash64(F.lit(spec.SEED), *KEYS), F.lit(10)) == 0
+    return boosting.boost(train, feats, fill, tenth, keys=tuple(KEYS), rounds=rounds)
+
+
+def _boosted(spark: SparkSession, data_dir: str, rounds: int):
     train, test = train_test(saved_rows(spark, data_dir))
     feats = list(spec.SCRIPT)
-    fill = linear.fill_values(train, feats)[linear.ALL]
-    model = boosted_fit(train, feats, fill, iters)
-    out = trees.predict_tree_model(model, test, feats, fill)
-    return out.withColumn("resid", F.col("target") - F.col("prediction")).select(*SCORED_COLUMNS)
+    model, history = fit_boosted(train, feats, linear.fill_values(train, feats)[linear.ALL], rounds)
+    return model, history, test.withColumn("prediction", model.prediction())
+
+
+def boosted_trees_next_day(spark: SparkSession, data_dir: str, rounds: int = 200) -> DataFrame:
+    """Gradient-boosted trees on the median-filled, unscaled script features, fitted on every training row."""
+    _, _, scored_test = _boosted(spark, data_dir, rounds)
+    return scored_test.withColumn("resid", F.col("target") - F.col("prediction")).select(*SCORED_COLUMNS)
 
 
-def boosted_fit(train: DataFrame, feats, fill, iters: int = 200, early_stopping: bool = False):
-    """Boosted trees on median-filled features; ``early_stopping`` holds a seeded tenth of the rows out to decide when."""
-    if early_stopping:
-        flagged = train.withColumn("is_val", F.rand(spec.SEED) < 0.1)
-        return trees.fit_tree_model(trees.boosted_trees(iters, spec.SEED, validation_col="is_val"), flagged, feats, fill)
-    return trees.fit_tree_model(trees.boosted_trees(iters, spec.SEED), train, feats, fill)
+def boosting_rounds(spark: SparkSession, data_dir: str, rounds: int = 200) -> DataFrame:
+    """Error after each boosting round on fitted and held-out rows, and the hold-out score of the chosen number of rounds."""
+    _, history, scored_test = _boosted(spark, data_dir, rounds)
+    test_rmse = metrics.regression_metrics(scored_test).first()["rmse"]
+    data = [(r.round, r.fit_rmse, r.held_out_rmse, r.chosen, test_rmse if r.chosen else None) for r in history]
+    return spark.createDataFrame(data, "round int, fit_rmse double, held_out_rmse double, chosen boolean, test_rmse double")
 
 
 def forest_cv_predictions(train_f: DataFrame, feats, fills, depth: int, leaf: int, n_trees: int = 150, workers: int = 5) -> DataFrame:

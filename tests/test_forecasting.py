@@ -171,7 +171,7 @@ def test_export_with_quotes_and_line_breaks(spark, scratch):
 
 def test_full_run_stores_every_stage(spark, sf0001, scratch):
     out = os.path.join(scratch, "run")
-    scored = forecasting.full_run_from_log(spark, sf0001, out, gbt_iters=3)
+    scored = forecasting.full_run_from_log(spark, sf0001, out, boosting_rounds=3)
     assert set(os.listdir(out)) == {"profile", "cleaning", "panel", "modelling-rows", "dropped", "metrics"}
     test = spark.read.parquet(f"{out}/modelling-rows/split=test")
     assert scored.count() == test.count() > 0

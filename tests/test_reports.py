@@ -37,7 +37,7 @@ def test_impact_report(spark, sf0001, parts):
 
 
 def test_script_metrics_report(spark, sf0001):
-    got = _values(reports.script_metrics_report(spark, sf0001, gbt_iters=2))
+    got = _values(reports.script_metrics_report(spark, sf0001, boosting_rounds=2))
     train, test = split(panel_rows(spark, sf0001, keep=()).toPandas().assign(date=lambda d: pd.to_datetime(d["date"])))
     assert (got["split", "train", "rows"], got["split", "test", "rows"]) == (len(train), len(test))
     assert got["split", "train", "users"] == train["user_id"].nunique()
