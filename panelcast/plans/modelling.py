@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.functions.stats import sample_sd
-from panelcast.operators import boosting, features, linear, metrics, trees, validation
+from panelcast.operators import boosting, features, forest, huber, linear, metrics, validation
 from panelcast.operators.tree_growth import Ensemble
 from panelcast.plans.common import output_folder, report_counts, saved_rows, scored, train_test, train_with_folds
 from panelcast.plans.sqltext import PANEL_ROWS_CTE, SAVED_CTE
@@ -116,7 +115,7 @@ def huber_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = saved_rows(spark, data_dir)
     train, test = train_test(rows)
     base = linear.fit_linear(train, spec.MODEL, "target", "ridge", spec.RIDGE_ALPHA)
-    fit = trees.huber_fit(train, base)
+    fit = huber.huber_fit(train, base)
     return scored(test, fit).select(*SCORED_COLUMNS)
 
 
@@ -228,18 +227,12 @@ def _history_and_weather(spark, data_dir, history, kind, alpha):
 
 # ---------------------------------------------------------------- trees
 
-def _forest_fit(train, feats, fill, depth, leaf, trees_n=150, seed=0):
-    est = trees.random_forest(trees_n, depth, leaf, seed)
-    return trees.fit_tree_model(est, train, feats, fill)
-
-
 def random_forest_next_day(spark: SparkSession, data_dir: str, n_trees: int = 150, depth: int = 12, min_leaf: int = 20) -> DataFrame:
     """Random forest on median-filled model features, fitted on train, applied to test."""
     train, test = train_test(saved_rows(spark, data_dir))
     feats = list(spec.MODEL)
-    fill = linear.fill_values(train, feats)[linear.ALL]
-    model = _forest_fit(train, feats, fill, depth, min_leaf, n_trees)
-    out = trees.predict_tree_model(model, test, feats, fill)
+    model = forest.fit_forests(train, feats, linear.fill_values(train, feats), n_trees, depth, (min_leaf,)).forest(min_leaf, depth)
+    out = test.withColumn("prediction", model.prediction())
     return out.withColumn("resid", F.col("target") - F.col("prediction")).select(*SCORED_COLUMNS)
 
 
@@ -270,39 +263,17 @@ def boosting_rounds(spark: SparkSession, data_dir: str, rounds: int = 200) -> Da
     return spark.createDataFrame(data, "round int, fit_rmse double, held_out_rmse double, chosen boolean, test_rmse double")
 
 
-def forest_cv_predictions(train_f: DataFrame, feats, fills, depth: int, leaf: int, n_trees: int = 150, workers: int = 5) -> DataFrame:
-    """Out-of-fold forest predictions with each fold's own fill values; fold fits run as concurrent jobs."""
-
-    def one(f):
-        model = _forest_fit(train_f.filter(F.col("fold") != f), feats, fills[f], depth, leaf, n_trees)
-        return trees.predict_tree_model(model, train_f.filter(F.col("fold") == f), feats, fills[f],
-                                        keep=("user_id", "date", "fold", "target", "sym_mean"))
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        parts = list(pool.map(one, sorted(fills)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _grid_scores(train_f, feats, n_trees=150):
-    """Mean fold RMSE (and fold scores) of each forest grid point."""
-    results = {}
-    fills = linear.fill_values(train_f, feats, linear.fold_complements("fold", spec.N_FOLDS, include_all=False))
-
-    def run(point):
-        depth, leaf = point
-        pred = forest_cv_predictions(train_f, feats, fills, depth, leaf, n_trees, workers=2)
-        return point, validation.score_by_fold(pred, F.col("target"), {"forest": F.col("prediction")})["forest"]
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        for point, sc in pool.map(run, FOREST_GRID):
-            results[point] = sc
-    return results
+def forest_grid(train_f: DataFrame, feats, n_trees: int = 150) -> tuple[forest.Forests, dict[tuple[int, int], validation.FoldScores]]:
+    """Forests for every fold and for all training rows, grown together, and the fold scores of each grid point."""
+    fills = linear.fill_values(train_f, feats, linear.fold_complements("fold", spec.N_FOLDS))
+    leaves = tuple(dict.fromkeys(leaf for _, leaf in FOREST_GRID))
+    grown = forest.fit_forests(train_f, feats, fills, n_trees, max(d for d, _ in FOREST_GRID), leaves, "fold")
+    preds = {point: grown.held_out_prediction("fold", point[1], point[0]) for point in FOREST_GRID}
+    return grown, validation.score_by_fold(train_f, F.col("target"), preds)
 
 
-def _choose(results):
+def best_point(results):
+    """The grid point with the lowest mean error; ties go to the smaller depth, then the smaller leaf."""
     return min(results, key=lambda p: (results[p].mean("rmse"), p[0], p[1]))
 
 
@@ -310,8 +281,8 @@ def forest_grid_search(spark: SparkSession, data_dir: str, n_trees: int = 150) -
     """Grouped-CV RMSE of the forest over depth {10, 16} x min leaf {20, 50}; the best is marked."""
     train, _ = train_test(saved_rows(spark, data_dir))
     train_f = train_with_folds(train)
-    res = _grid_scores(train_f, list(spec.MODEL), n_trees)
-    best = _choose(res)
+    _, res = forest_grid(train_f, list(spec.MODEL), n_trees)
+    best = best_point(res)
     data = [(d, l, res[(d, l)].mean("rmse"), (d, l) == best) for d, l in FOREST_GRID]
     return spark.createDataFrame(data, "max_depth int, min_leaf int, cv_rmse double, chosen boolean")
 
@@ -321,10 +292,9 @@ def forest_importances(spark: SparkSession, data_dir: str, n_trees: int = 150) -
     train, _ = train_test(saved_rows(spark, data_dir))
     train_f = train_with_folds(train)
     feats = list(spec.MODEL)
-    depth, leaf = _choose(_grid_scores(train_f, feats, n_trees))
-    fill = linear.fill_values(train, feats)[linear.ALL]
-    model = _forest_fit(train, feats, fill, depth, leaf, n_trees)
-    imp = model.featureImportances.toArray()
+    grown, res = forest_grid(train_f, feats, n_trees)
+    depth, leaf = best_point(res)
+    imp = grown.forest(leaf, depth).importances()
     return spark.createDataFrame([(f, float(v)) for f, v in zip(feats, imp)], "feature string, importance double")
 
 
@@ -346,29 +316,26 @@ def _leaderboard(spark, data_dir, n_trees=150):
     train_f = train_with_folds(train)
     feats = list(spec.MODEL)
     fits, sc = _linear_cv_scores(train_f, feats, LINEAR_SPECS)
-    grid = _grid_scores(train_f, feats, n_trees)
-    best = _choose(grid)
-    forest = grid[best]
+    grown, grid = forest_grid(train_f, feats, n_trees)
+    best = best_point(grid)
+    tuned = grid[best]
     data = [(n, sc[n].mean("rmse"), sc[n].mean("mae"), sc[n].mean("r2"), sc[n].rmse_sd) for n in LINEAR_SPECS]
-    data.append(("forest", forest.mean("rmse"), forest.mean("mae"), forest.mean("r2"), forest.rmse_sd))
+    data.append(("forest", tuned.mean("rmse"), tuned.mean("mae"), tuned.mean("r2"), tuned.rmse_sd))
     p = metrics.persistence_scores(train).first()
     data.append(("persistence", p["rmse"], p["mae"], p["r2"], None))
     df = spark.createDataFrame(data, "model string, cv_rmse double, cv_mae double, cv_r2 double, rmse_sd double")
-    return df, data, fits, best, train, test
+    return df, data, fits, grown.forest(best[1], best[0]), test
 
 
 def select_best_model(spark: SparkSession, data_dir: str, n_trees: int = 150) -> DataFrame:
     """Refit the model with the lowest grouped-CV RMSE (3 decimals) on all train rows and score test."""
-    _, data, fits, best, train, test = _leaderboard(spark, data_dir, n_trees)
+    _, data, fits, tuned, test = _leaderboard(spark, data_dir, n_trees)
     order = ["ols", "ridge", "lasso", "forest"]
     cands = [r for r in data if r[0] in order]
     chosen = min(cands, key=lambda r: (round(r[1], 3), order.index(r[0])))
     name = chosen[0]
     if name == "forest":
-        feats = list(spec.MODEL)
-        fill = linear.fill_values(train, feats)[linear.ALL]
-        model = _forest_fit(train, feats, fill, best[0], best[1], n_trees)
-        sc_test = trees.predict_tree_model(model, test, feats, fill)
+        sc_test = test.withColumn("prediction", tuned.prediction())
     else:
         sc_test = scored(test, fits[name]["target"][linear.ALL])
     m = metrics.regression_metrics(sc_test).first()
@@ -384,12 +351,12 @@ def holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     m, fill = mom[linear.ALL], fills[linear.ALL]
     ols_base = linear.fit_subset(m, fill, feats, spec.BASE, "target", "ols")
     ridge = linear.fit_subset(m, fill, feats, spec.MODEL, "target", "ridge", spec.RIDGE_ALPHA)
-    huber = trees.huber_fit(train, ridge)
+    robust = huber.huber_fit(train, ridge)
     preds = {
         "persistence": F.col("sym_mean"),
         "ols_base": ols_base.prediction(),
         "ridge_model": ridge.prediction(),
-        "huber_model": huber.prediction(),
+        "huber_model": robust.prediction(),
     }
     y = F.col("target")
     aggs = []
