@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from panelcast import spec
 from panelcast.session import materialise
+from panelcast.sources.quoted_text import read_quoted_csv
 
 CHECKIN_SCHEMA = T.StructType(
     [T.StructField("seq", T.LongType(), False)]
@@ -98,19 +99,9 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered CSV export: nine text columns, and ``seq``, the record's place in the export from 1.
 
     Quoted fields may hold commas, doubled quotes and line breaks. Only an empty field is
-    null. An export of several files is read in the order of their names, each by one task.
-    A file's records get consecutive ids in the order read, so places follow from one count
-    per file.
+    null. Several files are read in the order of their names, large ones by many tasks.
     """
-    records = spark.read.csv(path, schema=RAW_CSV_SCHEMA, header=True, multiLine=True, quote='"', escape='"')
-    text = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in spec.RAW_COLUMNS]
-    records = materialise(
-        records.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("id"), *text), "export"
-    )
-    files = records.groupBy("file").agg(F.min("id").alias("first"), F.count("*").alias("n")).orderBy("file").collect()
-    before = [(f["file"], sum(g["n"] for g in files[:i]) - f["first"] + 1) for i, f in enumerate(files)]
-    shift = F.broadcast(spark.createDataFrame(before, "file string, shift bigint"))
-    return records.join(shift, "file").select((F.col("id") + F.col("shift")).alias("seq"), *spec.RAW_COLUMNS)
+    return read_quoted_csv(spark, path, RAW_CSV_SCHEMA, "seq")
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
