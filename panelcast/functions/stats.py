@@ -27,6 +27,13 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     return F.when((F.regr_count(y, x) >= 2) & varies, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
+def r_squared(actual: str | Column, predicted: str | Column) -> Column:
+    """1 - SSE/SST around the scored rows' own mean; null when all actual values are equal, tested exactly as in ``pearson``."""
+    y = _col(actual)
+    e = y - _col(predicted)
+    return F.when(F.min(y) < F.max(y), F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop(y)))
+
+
 def pair_count(x: str | Column, y: str | Column) -> Column:
     """Rows where both values are present."""
     return F.regr_count(_col(y), _col(x))
@@ -39,7 +46,7 @@ def adjusted_skew(c: str | Column) -> Column:
     g1 = F.skewness(x)
     return (
         F.when(n < 3, F.lit(None).cast("double"))
-        .when(F.stddev_pop(x) == 0, F.lit(0.0))
+        .when(F.min(x) == F.max(x), F.lit(0.0))
         .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2))
     )
 

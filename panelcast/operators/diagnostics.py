@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast import spec
 from panelcast.functions.bins import distinct_edges, fixed_bin, grid_cell, quantile_bin
 from panelcast.functions.normal import normal_quantile
-from panelcast.functions.stats import pearson, sample_sd
+from panelcast.functions.stats import pearson, r_squared, sample_sd
 from panelcast.operators.features import direction_label
 from panelcast.operators.ranking import global_positions, ranked_quantiles
 
@@ -226,14 +226,12 @@ def decile_lift(scored: DataFrame, actual: str = "delta", pred: str = "predictio
 def change_by_level(scored: DataFrame, actual: str = "delta", pred: str = "prediction", level: str = "sym_mean", q: int = 3) -> DataFrame:
     """Per quantile bin of today's value: rows, mean actual change and R-squared within the bin."""
     binned, _ = with_quantile_bins(scored, level, q)
-    e = F.col(actual) - F.col(pred)
-    vp = F.var_pop(actual)
     return (
         binned.groupBy("bin")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.avg(actual).alias("delta_mean"),
-            F.when(vp > 0, F.lit(1.0) - F.avg(e * e) / vp).alias("r2"),
+            r_squared(actual, pred).alias("r2"),
         )
         .orderBy("bin")
     )

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.stats import r_squared
 from panelcast.operators import linear
 from panelcast.operators.ranking import global_positions
 
@@ -60,11 +61,10 @@ def score_by_fold(rows: DataFrame, actual: Column, preds: dict[str, Column], fol
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(len(preds)):
         e = actual - F.col(f"_p{i}")
-        vp = F.var_pop(actual)
         aggs += [
             F.sqrt(F.avg(e * e)).alias(f"rmse{i}"),
             F.avg(F.abs(e)).alias(f"mae{i}"),
-            F.when(vp > 0, F.lit(1.0) - F.avg(e * e) / vp).alias(f"r2{i}"),
+            r_squared(actual, f"_p{i}").alias(f"r2{i}"),
         ]
     # One row per fold comes back; ordering them here avoids a sort job in Spark.
     res = sorted(rows.groupBy(fold_col).agg(*aggs).collect(), key=lambda r: (r[fold_col] is None, r[fold_col]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import spec
-from panelcast.functions.stats import pearson
+from panelcast.functions.stats import pearson, r_squared
 from panelcast.operators import diagnostics, linear, validation
 from panelcast.plans.common import saved_rows, scored, train_test, train_with_folds
 
@@ -22,14 +22,13 @@ def change_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge forecast of tomorrow's change against the no-change floor on test rows."""
     s = change_scores(spark, data_dir)
     e = F.col("delta") - F.col("prediction")
-    vp = F.var_pop("delta")
     r = s.agg(
         F.sqrt(F.avg(e * e)).alias("test_rmse"),
-        F.when(vp > 0, F.lit(1.0) - F.avg(e * e) / vp).alias("test_r2"),
+        r_squared("delta", "prediction").alias("test_r2"),
         F.sqrt(F.avg(F.col("delta") * F.col("delta"))).alias("floor_rmse"),
     )
     return r.select("test_rmse", "test_r2", "floor_rmse",
-                    (F.lit(100.0) * (F.col("floor_rmse") - F.col("test_rmse")) / F.col("floor_rmse")).alias("pct_better"))
+                    F.try_divide(F.lit(100.0) * (F.col("floor_rmse") - F.col("test_rmse")), F.col("floor_rmse")).alias("pct_better"))
 
 
 def direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +54,10 @@ def level_vs_change(spark: SparkSession, data_dir: str) -> DataFrame:
     p_level = linear.fold_prediction(fits["ridge"]["target"])
     p_change = linear.fold_prediction(fits["ridge"]["delta"])
     y, d = F.col("target"), F.col("delta")
-    e1, e2 = y - p_level, d - p_change
+    e2 = d - p_change
     r = train_f.agg(
-        (F.lit(1.0) - F.avg(e1 * e1) / F.var_pop(y)).alias("r2_level"),
-        (F.lit(1.0) - F.avg(e2 * e2) / F.var_pop(d)).alias("r2_change"),
+        r_squared(y, p_level).alias("r2_level"),
+        r_squared(d, p_change).alias("r2_change"),
         F.sqrt(F.avg(d * d)).alias("floor_rmse"),
         F.sqrt(F.avg(e2 * e2)).alias("change_rmse"),
         pearson("sym_mean", "delta").alias("corr_today_delta"),
@@ -66,9 +65,9 @@ def level_vs_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return r.select(
         "r2_level", "r2_change",
-        ((F.col("r2_level") - F.col("r2_change")) / F.col("r2_level")).alias("persistence_share"),
+        F.try_divide(F.col("r2_level") - F.col("r2_change"), F.col("r2_level")).alias("persistence_share"),
         "floor_rmse",
-        (F.lit(100.0) * (F.col("floor_rmse") - F.col("change_rmse")) / F.col("floor_rmse")).alias("pct_below_floor"),
+        F.try_divide(F.lit(100.0) * (F.col("floor_rmse") - F.col("change_rmse")), F.col("floor_rmse")).alias("pct_below_floor"),
         "corr_today_delta", "pct_nonzero_delta",
     )
 
@@ -81,9 +80,10 @@ def _oof_block_scores(train_f: DataFrame, blocks: dict, label: str = "delta") ->
     aggs = [F.sqrt(F.avg(y * y)).alias("floor")]
     for i, (name, cols) in enumerate(blocks.items()):
         fits = {t: linear.fit_subset(m, fills[t], feats, cols, label, "ols") for t, m in mom.items()}
-        e = y - linear.fold_prediction(fits)
+        p = linear.fold_prediction(fits)
+        e = y - p
         aggs += [F.sqrt(F.avg(e * e)).alias(f"rmse{i}"),
-                 F.when(F.var_pop(y) > 0, F.lit(1.0) - F.avg(e * e) / F.var_pop(y)).alias(f"r2{i}")]
+                 r_squared(y, p).alias(f"r2{i}")]
     r = train_f.agg(*aggs).first()
     out = {"floor": r["floor"]}
     for i, name in enumerate(blocks):

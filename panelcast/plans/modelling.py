@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import spec
-from panelcast.functions.stats import sample_sd
+from panelcast.functions.stats import r_squared, sample_sd
 from panelcast.operators import boosting, features, forest, huber, linear, metrics, validation
 from panelcast.operators.tree_growth import Ensemble
 from panelcast.plans.common import output_folder, report_counts, saved_rows, scored, train_test, train_with_folds
 from panelcast.plans.sqltext import PANEL_ROWS_CTE, SAVED_CTE
-from panelcast.sources.io import json_report, read_feature_rows, read_panel, write_table
+from panelcast.session import materialise
+from panelcast.sources.io import FEATURE_ROWS_SCHEMA, json_report, read_feature_rows, read_panel, read_table, write_table
 
 KEYS = ["user_id", "date"]
 SCORED_COLUMNS = ["user_id", "date", "target", "prediction", "resid"]
@@ -37,13 +38,28 @@ def make_feature_splits(spark: SparkSession, data_dir: str, cutoff: _dt.date = s
 
 
 def store_splits(panel: DataFrame, out_dir: str, cutoff: _dt.date = spec.CUTOFF) -> DataFrame:
-    """One computation of the rows feeds both outputs, the folders split=train and split=test."""
-    rows = write_table(features.modelling_rows(panel, cutoff), f"{out_dir}/modelling-rows", partition_by="split")
+    """One computation of the rows feeds both outputs, compressed text with headers in the folders train and test."""
+    rows = materialise(features.modelling_rows(panel, cutoff), "modelling-rows")
+    for split in ("train", "test"):
+        _save_text(rows.filter(F.col("split") == split).drop("split"), f"{out_dir}/{split}")
     days, kept = panel.distinct().count(), rows.count()
     report_counts(panel.sparkSession, {"days": days, "modelling_rows": kept, "dropped": days - kept}, f"{out_dir}/dropped")
     return rows
 
 
+def _save_text(rows: DataFrame, path: str, order_by: list[str] | None = None) -> DataFrame:
+    return write_table(rows, path, fmt="csv", order_by=order_by, compression="gzip")
+
+
+def splits_via_saved_files(spark: SparkSession, data_dir: str, cutoff: _dt.date = spec.CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """The stages' hand-over by files: the panel saved as text, modelling rows built from what is read back, and these saved likewise."""
+    out_dir = output_folder(spark, "saved-files", out_dir)
+    panel = _save_text(read_panel(spark, data_dir).distinct(), f"{out_dir}/panel", KEYS)
+    store_splits(panel, out_dir, cutoff)
+    read = lambda split: read_table(spark, f"{out_dir}/{split}", FEATURE_ROWS_SCHEMA, "csv").withColumn("split", F.lit(split))
+    return read("train").unionByName(read("test")).select(*KEYS, "split", *spec.FEATURE_ROW_COLUMNS[2:])
+
+
 def load_saved_splits(spark: SparkSession, data_dir: str, cutoff: _dt.date = spec.CUTOFF) -> DataFrame:
     """Saved rows with split, trend, log count, change and direction."""
     return saved_rows(spark, data_dir, cutoff).select(
@@ -191,9 +207,10 @@ def ridge_alpha_sweep(spark: SparkSession, data_dir: str, alphas=spec.RIDGE_SWEE
     sc = validation.score_by_fold(train_f, F.col("target"), {n: linear.fold_prediction(fits[n]["target"]) for n in specs})
     cv = [sc[f"a{i}"].mean("rmse") for i in range(len(alphas))]
     sds = [sc[f"a{i}"].rmse_sd for i in range(len(alphas))]
-    rounded = [round(v, 4) for v in cv]
-    best = rounded.index(min(rounded))
-    spread = max(cv) - min(cv)
+    known = None not in cv  # without training rows there is nothing to choose
+    rounded = [round(v, 4) for v in cv] if known else []
+    best = rounded.index(min(rounded)) if known else None
+    spread = max(cv) - min(cv) if known else None
     data = [(float(a), cv[i], sds[i], i == best, spread) for i, a in enumerate(alphas)]
     return spark.createDataFrame(data, "alpha double, cv_rmse double, cv_sd double, best boolean, spread double")
 
@@ -363,7 +380,7 @@ def holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for i, (_, p) in enumerate(preds.items()):
         e = y - p
         aggs += [F.sqrt(F.avg(e * e)).alias(f"rmse{i}"), F.avg(F.abs(e)).alias(f"mae{i}"),
-                 F.when(F.var_pop(y) > 0, F.lit(1.0) - F.avg(e * e) / F.var_pop(y)).alias(f"r2{i}")]
+                 r_squared(y, p).alias(f"r2{i}")]
     r = test.agg(*aggs).first()
     data = [(n, r[f"rmse{i}"], r[f"mae{i}"], r[f"r2{i}"]) for i, n in enumerate(preds)]
     return spark.createDataFrame(data, "spec string, test_rmse double, test_mae double, test_r2 double")
@@ -377,7 +394,7 @@ def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     y = F.col("target")
     aggs = [F.sqrt(F.avg((y - fits[n]["target"][linear.ALL].prediction()) ** 2)).alias(n) for n in LINEAR_SPECS]
     tr = train.agg(*aggs).first()
-    data = [(n, tr[n], sc[n].mean("rmse"), sc[n].mean("rmse") - tr[n]) for n in LINEAR_SPECS]
+    data = [(n, tr[n], sc[n].mean("rmse"), None if tr[n] is None else sc[n].mean("rmse") - tr[n]) for n in LINEAR_SPECS]
     return spark.createDataFrame(data, "model string, train_rmse double, cv_rmse double, gap double")
 
 
@@ -394,7 +411,7 @@ def skill_vs_baseline(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     verdict = r.select(
         "model_rmse", "baseline_rmse",
-        (F.lit(100.0) * (F.col("baseline_rmse") - F.col("model_rmse")) / F.col("baseline_rmse")).alias("improvement_pct"),
+        F.try_divide(F.lit(100.0) * (F.col("baseline_rmse") - F.col("model_rmse")), F.col("baseline_rmse")).alias("improvement_pct"),
         "model_mae", "baseline_mae",
         (F.col("model_rmse") < F.col("baseline_rmse")).alias("beats_baseline"),
     )

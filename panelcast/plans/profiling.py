@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from panelcast import spec
 from panelcast.functions.parse import parse_day
 from panelcast.operators import log_profile, profile
+from panelcast.operators.combine import one_row
+from panelcast.plans.common import output_folder
 from panelcast.plans.sqltext import day, num, trunc_long
-from panelcast.sources.io import read_checkins, read_panel
+from panelcast.sources.io import json_report, read_checkins, read_panel
 
 
 def log_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +203,48 @@ def profile_of(log: DataFrame, as_of: _dt.date = spec.PROFILE_AS_OF, k: int = 15
     return out
 
 
+_SUMMARY = "n bigint, min {0}, p5 {0}, p25 {0}, median {0}, p75 {0}, p95 {0}, max {0}, mean double"
+
+#: Parts of the nested profile: name, section, fields, and whether it is one row. A list's key comes first in its fields.
+DOCUMENT = [
+    ("log_overview", "overview", "n_rows bigint, n_users bigint, n_countries bigint", True),
+    ("age_summary", "age_summary", _SUMMARY.format("bigint"), True),
+    ("age_range_violations", "age_violations", "over_120 bigint, negative bigint, at_most_1 bigint", True),
+    ("date_coverage", "date_coverage", "first_date date, last_date date, future_rows bigint, active_months bigint", True),
+    ("symptom_value_summary", "symptom_value_summary", _SUMMARY.format("double"), True),
+    ("log_null_profile", "nulls", "column_name string, null_count bigint, null_pct double", False),
+    ("category_counts", "categories", "column_name string, value string, n bigint", False),
+    ("top_countries", "top_countries", "country string, n_rows bigint", False),
+    ("monthly_volume", "monthly_volume", "month string, n_rows bigint", False),
+    ("symptom_value_frequencies", "symptom_values", "value double, n bigint", False),
+    ("numeric_stats_by_type", "numeric_by_type",
+     "trackable_type string, n bigint, min double, max double, negatives bigint, zeros bigint, above_4 bigint, mean double", False),
+    ("non_numeric_by_type", "non_numeric_by_type", "trackable_type string, n bigint", False),
+    ("name_cardinality", "name_cardinality", "trackable_type string, n_names bigint", False),
+    ("top_names_by_type", "top_names", "trackable_type string, rank int, trackable_name string, n_rows bigint", False),
+    ("condition_prevalence", "condition_prevalence", "rank int, trackable_name string, n_users bigint, users_any bigint", False),
+    ("condition_cooccurrence", "condition_pairs", "rank int, pair string, n_users bigint", False),
+]
+
+
+def profile_document(log: DataFrame, as_of: _dt.date = spec.PROFILE_AS_OF, k: int = 15) -> DataFrame:
+    """The profile of a check-in log as one nested row: a struct for each single figure's part, a sorted list for each table."""
+    sections = log_profile.sections(log_profile.materialised_counts(log, as_of), k)
+    parts = []
+    for name, section, fields, single in DOCUMENT:
+        names = [f.split()[0] for f in fields.split(", ")]
+        row = F.struct(*[F.col(c) for c in names]).cast(f"struct<{fields}>")
+        # A part of one row goes through a list too, so that a missing row gives a null.
+        rows = F.array_sort(F.collect_list(row))
+        parts.append(sections[section].agg((F.get(rows, F.lit(0)) if single else rows).alias(name)))
+    return one_row(*parts)
+
+
+def nested_profile_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole profile stored under ``out_dir`` as one JSON document, and read back with its declared types."""
+    return json_report(profile_document(read_checkins(spark, data_dir)), f"{output_folder(spark, 'profile', out_dir)}/document")
+
+
 # ---------------------------------------------------------------- the same rules in DuckDB SQL
 
 LOG_OVERVIEW_SQL = """

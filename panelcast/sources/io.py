@@ -104,10 +104,17 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     return read_quoted_csv(spark, path, RAW_CSV_SCHEMA, "seq")
 
 
+#: Text files with a header in which only an empty field is null; an empty text is a pair of quotes.
+_CSV = {"header": True, "quote": '"', "escape": '"'}
+_CSV_OUT = _CSV | {"nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: On reading, an empty field and a pair of quotes differ only if null has a sign of its own.
+_CSV_IN = _CSV | {"nullValue": "\0", "emptyValue": "", "multiLine": True}
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table (Parquet, or headered CSV, possibly gzip) with a declared schema."""
+    """Read a stored table (Parquet, or comma-separated text with a header, compressed or not) with a declared schema."""
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
+        return spark.read.options(**_CSV_IN).schema(schema).csv(path)
     return _read_typed(spark, path, schema)
 
 
@@ -130,8 +137,8 @@ def write_table(
     if order_by:
         out = materialise(out, "unordered").repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     w = out.write.partitionBy(partition_by) if partition_by else out.write
-    w.format(fmt).options(**({"header": True} if fmt == "csv" else {}), **({"compression": compression} if compression else {})).save(path)
-    return df.sparkSession.read.format(fmt).options(header=True).schema(out.schema).load(path).select(*out.columns)
+    w.format(fmt).options(**(_CSV_OUT if fmt == "csv" else {}), **({"compression": compression} if compression else {})).save(path)
+    return read_table(df.sparkSession, path, out.schema, fmt).select(*out.columns)
 
 
 def json_report(df: DataFrame, path: str) -> DataFrame:
