@@ -10,9 +10,8 @@ blocks elsewhere are judged by the best ratio near them.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
-from math import prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +24,11 @@ from panelcast.sources.io import table_path
 THRESHOLD = 0.2
 #: Weight of text in an article or main element, and under a name that marks something else.
 IN_MAIN = 2.0
-NAMED_ASIDE = 0.1
-#: An element with just such a name and fewer characters than this is what its name says.
-NOTICE = 200
+NAMED_ASIDE = 0.02
 
+#: Quotes hold an attribute's value only right after an equals sign; elsewhere in a tag they are plain characters.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z|[^<]+|<""",
     re.DOTALL,
 )
@@ -48,9 +46,9 @@ _UNSEEN_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for t
 #: Elements, and words in class names, ids and roles, that mark something else than the main text.
 ASIDE = frozenset("head nav header footer aside dialog menu".split())
 ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
-    "header menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies discussion disqus "
+    "footer header menu nav navbar navigation newsletter notice notices popup promo reactions related replies responses "
+    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset(["article", "main"])
 #: Elements that can hold a whole text; lists, tables and quotes are parts of one.
@@ -61,44 +59,45 @@ SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr
 
 
 class Element:
-    """An element of a page, with sums over the text blocks in it."""
+    """An element of a page. Sums over the blocks in it are passed up to its parent once, so depth costs nothing."""
 
-    __slots__ = ("tag", "step", "named", "exact", "weight", "blocks", "length", "holds_main", "mass", "peak")
+    __slots__ = ("parent", "tag", "path", "weight", "blocks", "mass", "peak", "in_main", "around", "standing", "near")
 
-    def __init__(self, tag: str, attributes: str = "") -> None:
+    def __init__(self, parent: Element | None, tag: str, attributes: str, paths: dict[tuple[int, str], int]) -> None:
         names = {n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
-        self.tag = tag
-        self.exact = tag == "form" or bool(names & ASIDE_NAMES)
-        self.named = tag not in PAGE and (self.exact or any(ASIDE_NAMES & set(re.split("[_-]+", n)) for n in names))
-        self.step = f"!{tag}" if self.named else tag
-        self.blocks = self.length = 0
-        self.weight, self.mass, self.peak, self.holds_main = 1.0, 0.0, 0.0, False
+        named = tag not in PAGE and (tag == "form" or any(n in ASIDE_NAMES or ASIDE_NAMES & set(re.split("[_-]+", n)) for n in names))
+        self.parent, self.tag = parent, tag
+        #: Number of the path of tags from the root; elements with telling names have paths of their own.
+        self.path = paths.setdefault((parent.path if parent else -1, f"!{tag}" if named else tag), len(paths))
+        self.weight = 0.0 if tag in ASIDE else NAMED_ASIDE if named else 1.0
+        self.in_main = tag in MAIN or (parent is not None and parent.in_main)
+        self.blocks, self.mass, self.peak = 0, 0.0, 0.0
 
-    def weigh(self) -> None:
-        """Set the weight by tag and names, once the text in the element is summed up."""
-        if self.tag in ASIDE:
-            self.weight = 0.0
-        elif self.named:
-            self.weight = 0.0 if self.exact and self.length < NOTICE and not self.holds_main else NAMED_ASIDE
 
+Block = tuple[Element, str, int]
 
-Block = tuple[tuple[Element, ...], str, int]
 
-
-def blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order: path, text with single spaces, and characters of it in links.
+def blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """The text blocks of a page in order: element, text with single spaces, and characters of it in links; and all elements.
 
     Unclosed and stray tags are taken as browsers do in the common cases: a paragraph
     ends where the next block starts, an end tag closes what is open inside it, and one
     without a start is ignored.
     """
-    out, path, text, linked, in_link, at = [], [Element("")], [], 0, False, 0
+    paths: dict[tuple[int, str], int] = {}
+    out, path, text, linked, in_link, at = [], [Element(None, "", "", paths)], [], 0, False, 0
+    elements, open_tags = [path[0]], Counter()
+
+    def close(n: int) -> None:
+        for e in path[n:]:
+            open_tags[e.tag] -= 1
+        del path[n:]
 
     def flush():
         nonlocal linked
         block = " ".join("".join(text).split())
         if block:
-            out.append((tuple(path), block, min(linked, len(block))))
+            out.append((path[-1], block, min(linked, len(block))))
         text.clear()
         linked = 0
 
@@ -123,89 +122,90 @@ def blocks(html: str) -> list[Block]:
         elif tag in INLINE:
             in_link = not ends if tag == "a" else in_link
         elif ends:
-            open_at = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == tag), None)
-            if open_at is not None:
+            if open_tags[tag]:
                 flush()
-                del path[open_at:]
+                close(next(i for i in range(len(path) - 1, 0, -1) if path[i].tag == tag))
         else:
             flush()
             if path[-1].tag == "p":
-                path.pop()
+                close(-1)
             if path[-1].tag in SELF_CLOSING.get(tag, ()):
-                path.pop()
+                close(-1)
             if tag not in VOID and not attributes.endswith("/"):
-                path.append(Element(tag, attributes))
+                path.append(Element(path[-1], tag, attributes, paths))
+                elements.append(path[-1])
+                open_tags[tag] += 1
     flush()
-    return out
+    return out, elements
 
 
 def path_ratios(found: list[Block]) -> list[tuple[float, bool]]:
     """For each block, its path's unlinked characters a block, raised by punctuation; and whether the path is mostly links."""
-    paths = [tuple([e.step for e in path]) for path, _, _ in found]
     sums = defaultdict(lambda: [0, 0, 0, 0])
-    for p, (_, text, linked) in zip(paths, found):
-        s = sums[p]
+    for e, text, linked in found:
+        s = sums[e.path]
         for i, value in enumerate((1, len(text), sum(map(text.count, ".,;:!?")), linked)):
             s[i] += value
     ratio = {p: ((length - linked) / n * (1 + marks / n), 2 * linked > length) for p, (n, length, marks, linked) in sums.items()}
-    return [ratio[p] for p in paths]
+    return [ratio[e.path] for e, _, _ in found]
 
 
-def block_scores(found: list[Block]) -> list[float]:
-    """A score from 0 to 1 for each block of a page."""
+def block_scores(found: list[Block], elements: list[Element]) -> list[float]:
+    """A score from 0 to 1 for each block of a page. Elements come parents first."""
     ratios = path_ratios(found)
-    for path, text, linked in found:
-        holds_main = False
-        for e in reversed(path):
-            e.blocks += 1
-            e.length += len(text) - linked
-            holds_main = holds_main or e.tag in MAIN
-            e.holds_main = e.holds_main or holds_main
-    for e in {e for path, _, _ in found for e in path}:
-        e.weigh()
-    total = 0.0
-    for (path, _, _), (ratio, _) in zip(found, ratios):
+    _pass_down_weights(elements)
+    for (e, _, _), (ratio, _) in zip(found, ratios):
+        e.blocks += 1
         # Text that is all links still counts a little in an article.
-        mass = (ratio * IN_MAIN + 1 if any(e.tag in MAIN for e in path) else ratio) * prod(e.weight for e in path)
-        total += mass
-        for e in path:
-            e.mass += mass
-    if not total:
+        e.mass += (ratio * IN_MAIN + 1 if e.in_main else ratio) * e.around
+    for e in reversed(elements[1:]):
+        e.parent.blocks += e.blocks
+        e.parent.mass += e.mass
+    root = elements[0]
+    if not root.mass:
         return [0.0] * len(found)
     # Elements with more than half of the sum lie within each other. They are not beside the text, whatever their names.
-    most = max(([e for e in path if 2 * e.mass > total] for path, _, _ in found), key=len)
+    most = [e for e in elements if 2 * e.mass > root.mass]
     for e in most:
         e.weight = 1.0
+    _pass_down_weights(elements)
     holders = [e for e in most if e.tag in HOLDERS and e.blocks > 1] or most[:1]
     mains = [e for e in most if e.tag == "main"]
     main = next((e for e in most if e.tag == "article"), mains[-1] if mains else holders[-1])
-    weights = [prod(e.weight for e in path) for path, _, _ in found]
-    for (path, _, _), (ratio, _), weight in zip(found, ratios, weights):
-        for e in path:
-            e.peak = max(e.peak, ratio * weight)
-    return [
-        _standing(path, main, most, ratio, links) * weight for (path, _, _), (ratio, links), weight in zip(found, ratios, weights)
-    ]
+    for (e, _, _), (ratio, _) in zip(found, ratios):
+        e.peak = max(e.peak, ratio * e.around)
+    for e in reversed(elements[1:]):
+        e.parent.peak = max(e.parent.peak, e.peak)
+    around_main = set(most)
+    for e in elements:
+        # Articles within the main element stand for themselves.
+        e.standing = main.tag not in PAGE and (e is main or (e.parent is not None and e.parent.standing and e.tag != "article"))
+        e.near = e if e.parent is None or e.tag == "article" or e.tag in HOLDERS and e.blocks > 1 else e.parent.near
 
+    def score(e: Element, ratio: float, links: bool) -> float:
+        """1 in the main element, else half of the best ratio in the nearest element that can hold a text.
 
-def _standing(path: tuple[Element, ...], main: Element, most: list[Element], ratio: float, links: bool) -> float:
-    """That of the main element for blocks in it, else half of the best ratio in the nearest element that can hold a text.
+        What is around a main article doesn't share its ratio.
+        """
+        if e.standing:
+            return 1.0
+        if links or not root.peak:
+            return 0.0
+        return (ratio if main.tag in MAIN and e.near in around_main else e.near.peak) / root.peak / 2
 
-    Articles within the main element stand for themselves, and what is around a main article doesn't share its ratio.
-    """
-    if main.tag not in PAGE and main in path and not any(e.tag == "article" for e in path[path.index(main) + 1 :]):
-        return 1.0
-    best = most[0].peak
-    if links or not best:
-        return 0.0
-    near = next((e for e in reversed(path) if e.tag == "article" or e.tag in HOLDERS and e.blocks > 1), path[0])
-    return (ratio if main.tag in MAIN and near in most else near.peak) / best / 2
+    return [score(e, ratio, links) * e.around for (e, _, _), (ratio, links) in zip(found, ratios)]
+
+
+def _pass_down_weights(elements: list[Element]) -> None:
+    """Set ``around``, the product of the weights from the root to each element."""
+    for e in elements:
+        e.around = e.weight * (e.parent.around if e.parent else 1.0)
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks in page order, one to a line; empty if there are none."""
-    found = blocks(html or "")
-    return "\n".join(text for (_, text, _), score in zip(found, block_scores(found)) if score >= THRESHOLD)
+    found, elements = blocks(html or "")
+    return "\n".join(text for (_, text, _), score in zip(found, block_scores(found, elements)) if score >= THRESHOLD)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators on web pages, and the pipeline."""
 
 import hashlib
+import time
 
 import pytest
 
@@ -48,6 +49,23 @@ def test_names_do_not_hide_the_text(start, body, text):
     assert html_text.main_text(f"<nav>no</nav>{start}{body}<div class='comments'><p>no</p></div>") == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><p title=Bob's>First part here.</p><p>It's the second.</p><p>Third.</p></article>", "First part here.\nIt's the second.\nThird."),
+    ("<article><p title = \"a > b\" id='x>y'>One.</p></article>", "One."), ("<article><p title=\"a>One.</p><p>Two.</p></article>", "One.\nTwo."),
+    (f"<article>{BODY}<section id='discussion'><div><b>Ann</b><p>So true.</p></div><div><b>Bo</b><p>No, it isn't.</p></div></section></article>", LINES),
+    (f"<article>{BODY}<div class='notice'><p>{PROSE}</p></div></article>", LINES),
+])
+def test_odd_attributes_and_reader_comments(html, text):
+    assert html_text.main_text(html) == text
+
+
+@pytest.mark.parametrize("html", ["<div>x" * 40_000, "<div>" * 40_000 + "</p>x" * 40_000, "<p a=\"b\" " * 20_000, "<a title='x' " * 20_000 + "'"])
+def test_time_grows_with_the_page(html):
+    start = time.process_time()
+    html_text.main_text(html)
+    assert time.process_time() - start < 5
+
+
 def test_archives_round_trip(spark, scratch):
     # Made-up payloads: copies on both sides of the size limit, record marks inside a payload, odd URLs, a null page.
     big, small, tricky = "é" * 600, "x" * 999, "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 40
