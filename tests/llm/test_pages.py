@@ -4,6 +4,7 @@ import hashlib
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelcast.llm import html_text, url_filter, warc
@@ -118,11 +119,22 @@ def test_url_rules(spark):
     assert len(unruled) == len(urls) and {r["verdict"] for r in unruled} == {"allow"}
 
 
-def test_url_trees_tell_the_ruled_apart(spark, sf001):
+def test_url_trees_tell_held_out_urls_apart(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet").select("url")
-    rows = url_filter.judge_urls(pages, url_filter.RULES).collect()
-    assert len(rows) == pages.count() and {r["verdict"] for r in rows} <= {"allow", "block"}
-    assert all(0 <= r["allow_score"] <= 1 for r in rows if r["rule"] is None)
+    held_out = F.crc32(F.col("url").cast("binary")) % 3 == 0
+    rows = url_filter.judge_urls(pages.withColumn("held_out", held_out), url_filter.RULES, learn_from=~held_out).collect()
+    assert len(rows) == pages.count() and all(0 <= r["allow_score"] <= 1 for r in rows)
+    assert all(r["verdict"] == ("allow" if r["allow_score"] >= 0.5 else "block") for r in rows if r["rule"] is None)
+    unseen = [r for r in rows if r["held_out"] and r["rule"] is not None]
+    good, bad = ([r["allow_score"] for r in unseen if r["verdict"] == v] for v in ("allow", "block"))
+    auc = sum((g > b) + (g == b) / 2 for g in good for b in bad) / (len(good) * len(bad))
+    assert auc > 0.85, auc  # a constant score gives a half
+
+
+def test_copies_of_a_url_do_not_fill_the_sample(spark):
+    rows = [("http://a.com/de/1",)] * 500 + [(f"http://x{i}.com/fr/{i}",) for i in range(40)] + [(f"http://y{i}.net/es/{i}",) for i in range(40)]
+    got = {r["url"]: r["allow_score"] for r in url_filter.judge_urls(spark.createDataFrame(rows, "url string"), url_filter.RULES).collect()}
+    assert got["http://x3.com/fr/3"] > 0.5 > got["http://y3.net/es/3"]
 
 
 def test_pipeline(spark, sf0001):
