@@ -21,6 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +76,19 @@ class Shard:
         flat = np.array([places.setdefault(w, len(places)) for t in texts for w in t], np.int64)
         hashes, order = np.unique(np.fromiter(map(token_hash, places), np.uint64, len(places)), return_inverse=True)
         ends = np.cumsum([len(t) for t in texts])
-        training = np.repeat(table.column("training").to_numpy(), np.diff(np.r_[0, ends]))
-        return cls(hashes, order[flat], ends, training.astype(bool))
+        return cls(hashes, order[flat], ends, cls._repeated(table, ends))
+
+    @classmethod
+    def stored(cls, table: pa.Table) -> "Shard":
+        """The shard as ``_tokenise`` stored it, its rows in the order of ``_at``."""
+        ends = np.cumsum(table.column("_size").to_numpy())
+        planes = np.frombuffer(zstandard.decompress(table.column("_ids")[0].as_py()), np.uint8).reshape(4, -1)
+        ids = np.ascontiguousarray(planes.T).view(np.uint32).ravel().astype(np.int64)
+        return cls(np.concatenate([unpack(p) for p in table.column("_hashes")[0].as_py()]), ids, ends, cls._repeated(table, ends))
+
+    @staticmethod
+    def _repeated(table: pa.Table, ends: np.ndarray) -> np.ndarray:
+        return np.repeat(table.column("training").to_numpy(), np.diff(np.r_[0, ends])).astype(bool)
 
     def contexts(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Class of each token, of the one before it and of the one before that, within its document."""
@@ -89,21 +101,34 @@ class Shard:
         return target, one, two
 
 
-def _count(text: str, n_ranges: int):
-    """A shard's different tokens by hash range, each with its count in training documents."""
+#: Columns of a shard that has been cut into tokens.
+_STORED = ("_at", "_size", "_ids", "_hashes")
+_ASKED = "array<struct<part: int, hashes: binary, counts: binary>>"
+_ASKED_ARROW = pa.list_(pa.struct([("part", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())]))
+
+
+def _tokenise(text: str, n_ranges: int):
+    """Replace the texts of a shard by token numbers, like bytes side by side and compressed, in its first row.
 
-    def count(table: pa.Table) -> pa.Table:
+    That row also holds the shard's different tokens by hash range, each with its count in
+    training documents.
+    """
+
+    def tokenise(table: pa.Table) -> pa.Table:
         s = Shard.of(table, text)
         counts = np.bincount(s.ids[s.training], minlength=len(s.hashes)).astype(np.uint32)
-        parts = ranges(s.hashes, n_ranges)
-        return pa.table({
-            "shard": pa.array([table.column("shard")[0].as_py()] * len(parts), pa.int32()),
-            "part": pa.array([k for k, _, _ in parts], pa.int32()),
-            "hashes": pa.array([pack(s.hashes[a:b]) for _, a, b in parts], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for _, a, b in parts], pa.binary()),
-        })
+        asked = [{"part": k, "hashes": pack(s.hashes[a:b]), "counts": counts[a:b].tobytes()} for k, a, b in ranges(s.hashes, n_ranges)]
+        ids = zstandard.compress(s.ids.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes())
+        first = lambda value, kind: pa.array([value] + [None] * (table.num_rows - 1), kind)
+        out = table.drop_columns([text])
+        for name, column in (
+            ("_at", pa.array(range(table.num_rows), pa.int32())), ("_size", pa.array(np.diff(np.r_[0, s.ends]), pa.int32())),
+            ("_ids", first(ids, pa.binary())), ("_asked", first(asked, _ASKED_ARROW)),
+        ):
+            out = out.append_column(name, column)
+        return out
 
-    return count
+    return tokenise
 
 
 def _band(counts: np.ndarray) -> np.ndarray:
@@ -403,18 +428,18 @@ _MODELS = "n double, weights binary, branches binary, passed binary, vectors bin
 
 
 def _model(n: float, weights: bytes, passed: np.ndarray, vectors: np.ndarray) -> pa.Table:
-    """One row: the class model, and the vectors of those branches whose node some tokens passed."""
+    """One row: the class model, and the vectors of those branches whose node some tokens passed, in half precision."""
     seen = np.flatnonzero(passed).astype(np.int32)
     row = {"weights": weights, "branches": seen.tobytes(), "passed": passed[seen].astype(np.float32).tobytes(),
-           "vectors": vectors[seen].astype(np.float32).tobytes()}
+           "vectors": vectors[seen].astype(np.float16).tobytes()}
     return pa.table({"n": pa.array([n])} | {k: pa.array([v], pa.binary()) for k, v in row.items()})
 
 
-def _refine(text: str, vocabulary: Vocabulary, noise: np.ndarray, start: bytes, with_words: bool):
+def _refine(vocabulary: Vocabulary, noise: np.ndarray, start: bytes, with_words: bool):
     """Train on one shard from the given start; the result weighs as much as its tokens."""
 
     def refine(table: pa.Table, answers: pa.Table) -> pa.Table:
-        s = Shard.of(table, text) if table.num_rows else None
+        s = Shard.stored(table.sort_by("_at")) if table.num_rows else None
         if s is None or not s.training.any():
             return _model(0.0, start, np.zeros(0), np.zeros((0, DIMENSIONS + 1))).append_column("shard", pa.array([0], pa.int32()))
         classes, steps, _ = vocabulary.classes(s.hashes, _answered(answers))
@@ -441,7 +466,7 @@ def _average(n_branches: int):
             n += m["n"]
             at, weight = np.frombuffer(m["branches"], np.int32), np.frombuffer(m["passed"], np.float32)
             passed[at] += weight
-            vectors[at] += weight[:, None] * np.frombuffer(m["vectors"], np.float32).reshape(-1, DIMENSIONS + 1)
+            vectors[at] += weight[:, None] * np.frombuffer(m["vectors"], np.float16).reshape(-1, DIMENSIONS + 1)
         mean = _model(n, (total / n).astype(np.float32).tobytes(), passed, vectors / np.maximum(passed, 1)[:, None])
         return mean.append_column("shard", pa.array([key[0].as_py()], pa.int32()))
 
@@ -460,13 +485,14 @@ def _averaged(models: DataFrame, n: int, start: bytes, tree: WordTree) -> tuple[
     mean = models.first()
     if mean is None:
         return start, vectors
-    vectors[np.frombuffer(mean["branches"], np.int32)] = np.frombuffer(mean["vectors"], np.float32).reshape(-1, DIMENSIONS + 1)
+    vectors[np.frombuffer(mean["branches"], np.int32)] = np.frombuffer(mean["vectors"], np.float16).reshape(-1, DIMENSIONS + 1)
     return bytes(mean["weights"]), vectors
 
 
-def _score(text: str, vocabulary: Vocabulary, weights: bytes, words: WordVectors):
+def _score(vocabulary: Vocabulary, weights: bytes, words: WordVectors):
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        s, counts = Shard.of(table, text), _answered(answers)
+        table = table.sort_by("_at")
+        s, counts = Shard.stored(table), _answered(answers)
         classes, steps, shares = vocabulary.classes(s.hashes, counts)
         target, one, two = s.contexts(classes)
         model = _class_table(weights)[two, one, target] + shares[s.ids] + words.scores(steps[:, s.ids], one, two)
@@ -474,7 +500,7 @@ def _score(text: str, vocabulary: Vocabulary, weights: bytes, words: WordVectors
         base = (np.log10(counts + 1.0) - np.log10(n + v + 1.0))[s.ids]
         starts = np.r_[0, s.ends[:-1]]
         per_document = lambda x: np.add.reduceat(x, starts)
-        out = table.drop_columns(["shard", "training", text])
+        out = table.drop_columns(["shard", "training", *_STORED])
         for name, values in (
             ("n_tokens", s.ends - starts), ("n_known", per_document((counts > 0)[s.ids].astype(np.int64))),
             ("base_score", per_document(base.astype(np.float64))), ("score", per_document(model.astype(np.float64))),
@@ -496,10 +522,14 @@ def score_documents(
     blank text is one token, its end. Without any training documents nothing is known,
     and the model says the same for all words.
     """
-    docs = without(docs, "n_tokens", "n_known", "base_score", "score", "train_tokens", "shard", "training")
+    docs = without(docs, "n_tokens", "n_known", "base_score", "score", "train_tokens", "shard", "training", "_asked", *_STORED)
     docs, n = in_shards(docs.withColumn("training", F.coalesce(training, F.lit(False))), key, text, shard_bytes)
     n_ranges = -(-n // 4)
-    counted = docs.groupBy("shard").applyInArrow(_count(text, n_ranges), "shard int, part int, hashes binary, counts binary")
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != text]
+    # Texts are cut into tokens once; all that follows reads token numbers.
+    cut = materialise(docs.groupBy("shard").applyInArrow(_tokenise(text, n_ranges), ", ".join([*columns, "_at int, _size int, _ids binary", f"_asked {_ASKED}"])), "tokens")
+    counted = cut.select("shard", F.inline("_asked"))
+    docs = cut.withColumn("_hashes", F.transform("_asked", lambda a: a["hashes"])).drop("_asked")
     answers = materialise(
         counted.groupBy("part").applyInArrow(lambda part: _total(part, n_ranges), f"shard int, part int, counts binary, summary {_SUMMARY}"), "word-counts"
     )
@@ -510,12 +540,12 @@ def score_documents(
     weights = LogBilinear.start(noise).packed()
     for shards, with_words in ((F.col("shard") == 0, False), (F.lit(True), True)):
         own, told, context = docs.filter(shards).groupBy("shard"), replies.filter(shards).groupBy("shard"), weights
-        refined = own.cogroup(told).applyInArrow(_refine(text, vocabulary, noise, weights, with_words), f"{_MODELS}, shard int")
+        refined = own.cogroup(told).applyInArrow(_refine(vocabulary, noise, weights, with_words), f"{_MODELS}, shard int")
         weights, vectors = _averaged(refined, n if with_words else 1, weights, vocabulary.tree)
     words = WordVectors(vocabulary.tree, LogBilinear.unpacked(context), vectors)
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name not in ("shard", "training", text)]
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name not in ("shard", "training", *_STORED)]
     schema = ", ".join([*kept, "n_tokens long, n_known long, base_score double, score double, train_tokens long"])
-    return docs.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(_score(text, vocabulary, weights, words), schema)
+    return docs.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(_score(vocabulary, weights, words), schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
