@@ -1,5 +1,7 @@
 """Histogram boosting against a plain restatement on a small made-up table, with nulls, ties and a constant feature."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +104,20 @@ def test_rounds_of_the_stored_rows(spark, sf001):
 
 def test_a_tree_without_splits_is_one_leaf():
     assert Tree().predict(np.zeros((3, 2), np.uint8)).tolist() == [0.0] * 3
+
+
+@pytest.mark.parametrize("few", [0, 4])
+def test_only_splits_reach_the_driver(spark, monkeypatch, few):
+    monkeypatch.setattr("panelcast.operators.tree_growth.BLOCK_ROWS", 60)
+    monkeypatch.setattr(boosting, "CELLS_FOR_ROWS", few)
+    sizes, ask = [], boosting._ask
+
+    def weighed(*args):
+        found = ask(*args)
+        sizes.append(len(pickle.dumps(found)) / len(found))
+        return found
+
+    monkeypatch.setattr(boosting, "_ask", weighed)
+    df = spark.createDataFrame(_rows(300)[0], "id int, a double, b double, c double, same double, y double")
+    boosting.boost(df, FEATURES, FILL, F.col("id") % 10 == 0, "y", ("id",), 2, 3, RATE, LEAVES, LEAST)
+    assert max(sizes) < 2000 < len(FEATURES) * boosting.BINS * 16
