@@ -83,3 +83,16 @@ def test_grid_search_of_the_stored_rows(spark, sf001):
     train = train_with_folds(train_test(saved_rows(spark, sf001))[0])
     floor = train.select(F.sqrt(F.avg((F.col("target") - F.col("sym_mean")) ** 2))).first()[0]
     assert max(r["cv_rmse"] for r in grid.values()) < floor
+
+
+def test_rows_scored_beside_the_trees_equal_fetched_forests(rows, monkeypatch):
+    monkeypatch.setattr(forest, "_TREES_TOGETHER", 2)
+    monkeypatch.setattr(forest, "_SLAB_ROWS", 250)
+    grown = _fit(rows, {f: np.array([7.0, 0.0, 1.0]) for f in (-1, 0, 1, 2)}, depth=5, leaves=(5, 20))
+    whole = grown.forest(5, 5)
+    near = rows.select("id", whole.prediction().alias("all"), grown.held_out_prediction("fold", 20, 3).alias("out")).toPandas().set_index("id")
+    for name, fold, point in (("all", None, (5, 5)), ("out", "fold", (20, 3))):
+        far = grown.scored(rows, {"p": point, "q": (5, 4)}, fold).toPandas().set_index("id").loc[near.index]
+        assert len(far) == 601
+        np.testing.assert_allclose(far["p"], near[name], atol=1e-9)
+    np.testing.assert_allclose(grown.importances(5, 5), whole.importances(), atol=1e-9)
