@@ -9,7 +9,8 @@ from panelcast.session import materialise
 
 
 def _pointed(links: DataFrame, least: DataFrame) -> DataFrame:
-    return links.join(least, "a").select("a", "b", "least")
+    # Merged, not broadcast: a turn's table would else pass through the driver, which holds it until its next collection.
+    return links.join(least.hint("merge"), "a").select("a", "b", "least")
 
 
 def connected(links: DataFrame, name: str = "components") -> DataFrame:

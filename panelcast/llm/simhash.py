@@ -150,6 +150,9 @@ def near_groups(bits: DataFrame, most_bits: int = 4) -> DataFrame:
        key's rows may spread over many tasks.
     2. Under each key that still holds several groups, all but the largest are joined
        with the rest of the key, and links between different groups are added.
+
+    All these tables grow with the documents, so their joins merge: none is broadcast,
+    which would take it through the driver.
     """
     nodes = materialise(bits.select("bits").distinct(), "simhash-nodes")
     sorted_keys = _keyed(nodes, most_bits).repartitionByRange("k", "part", "bits").sortWithinPartitions("k", "part", "bits")
@@ -157,24 +160,24 @@ def near_groups(bits: DataFrame, most_bits: int = 4) -> DataFrame:
     groups = connected(beside, "simhash-links")
 
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
-    member = groups.join(sizes, "root").withColumnRenamed("a", "bits")
+    member = groups.join(sizes.hint("merge"), "root").withColumnRenamed("a", "bits")
     grouped = materialise(
-        nodes.join(member, "bits", "left").select("bits", F.coalesce("root", "bits").alias("root"), F.coalesce("size", F.lit(0)).alias("size")),
+        nodes.join(member.hint("merge"), "bits", "left").select("bits", F.coalesce("root", "bits").alias("root"), F.coalesce("size", F.lit(0)).alias("size")),
         "simhash-groups",
     )
     keyed = _keyed(grouped, most_bits)
     mixed = keyed.groupBy("k", "part").agg(
         F.max_by("root", F.struct("size", "root")).alias("main"), F.min("root").alias("lo"), F.max("root").alias("hi")
     ).filter("lo <> hi").select("k", "part", "main")
-    held = materialise(keyed.join(mixed, ["k", "part"]).select("k", "part", "bits", "root", "main"), "simhash-mixed")
+    held = materialise(keyed.join(mixed.hint("merge"), ["k", "part"]).select("k", "part", "bits", "root", "main"), "simhash-mixed")
     x, y = held.filter("root <> main").alias("x"), held.alias("y")
     near = (
         (F.col("x.k") == F.col("y.k")) & (F.col("x.part") == F.col("y.part")) & (F.col("x.root") != F.col("y.root"))
         & _within(F.col("x.bits"), F.col("y.bits"), most_bits) & _chained(F.col("x.bits"), F.col("y.bits"), most_bits)
     )
-    across = x.join(y, near).select(F.col("x.root").alias("a"), F.col("y.root").alias("b")).distinct()
+    across = x.join(y.hint("merge"), near).select(F.col("x.root").alias("a"), F.col("y.root").alias("b")).distinct()
     merged = connected(across, "simhash-merged").select(F.col("a").alias("root"), F.col("root").alias("top"))
-    return grouped.join(merged, "root", "left").select("bits", F.coalesce("top", "root").alias("root"))
+    return grouped.join(merged.hint("merge"), "root", "left").select("bits", F.coalesce("top", "root").alias("root"))
 
 
 def near_duplicates(
@@ -188,10 +191,10 @@ def near_duplicates(
     """
     hashed = materialise(fingerprints(docs.select(key, text), text, shingle_words).select(key, "bits"), "simhash-bits")
     groups = near_groups(hashed, most_bits)
-    nodes = hashed.groupBy("bits").agg(F.min(key).alias("least")).join(groups, "bits")
+    nodes = hashed.groupBy("bits").agg(F.min(key).alias("least")).join(groups.hint("merge"), "bits")
     names = nodes.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = nodes.join(names, "root").select("bits", "component_id")
-    return hashed.join(named, "bits").select(key, "bits", "component_id")
+    named = nodes.join(names.hint("merge"), "root").select("bits", "component_id")
+    return hashed.join(named.hint("merge"), "bits").select(key, "bits", "component_id")
 
 
 def keep_one_of_each(
@@ -210,7 +213,7 @@ def keep_one_of_each(
     named = numbered.select(name.alias("name"), own[text].alias("text"))
     groups = near_duplicates(named, most_bits, shingle_words, "name")
     first = groups.filter(F.col("name.row") == F.col("component_id.row")).select("name.row")
-    return numbered.join(first, "row", "left_semi").select("document.*")
+    return numbered.join(first.hint("merge"), "row", "left_semi").select("document.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
