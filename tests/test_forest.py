@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import forest, linear
+from panelcast.operators import forest, linear, validation
 from panelcast.plans import modelling
 from panelcast.plans.common import saved_rows, train_test, train_with_folds
 
@@ -96,3 +96,12 @@ def test_rows_scored_beside_the_trees_equal_fetched_forests(rows, monkeypatch):
         assert len(far) == 601
         np.testing.assert_allclose(far["p"], near[name], atol=1e-9)
     np.testing.assert_allclose(grown.importances(5, 5), whole.importances(), atol=1e-9)
+
+
+def test_rows_never_pass_through_the_driver(rows):
+    folds = rows.select("id", "fold").distinct()
+    grown = _fit(rows, {-1: np.array([7.0, 0.0, 1.0])}, depth=3, leaves=(20,))
+    for df in (validation.with_folds(rows.drop("fold"), folds, "id"), grown.scored(rows, {"p": (20, 3)})):
+        assert df.count() == 601
+        df.collect()
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
