@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import forest, linear, validation
+from panelcast.operators import forest, linear, tree_growth, validation
 from panelcast.plans import modelling
 from panelcast.plans.common import saved_rows, train_test, train_with_folds
 
@@ -105,3 +105,18 @@ def test_rows_never_pass_through_the_driver(rows):
         assert df.count() == 601
         df.collect()
         assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nodes_too_small_for_two_leaves_are_not_summed(monkeypatch):
+    summed = []
+    monkeypatch.setattr(forest, "best_splits", lambda sums, least: summed.extend(sums[:, 0, :, 0].sum(axis=1)) or tree_growth.best_splits(sums, least))
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, 60, (2000, 3)).astype(np.uint8)
+    tree = forest.grow(bins, np.ones(2000, np.int8), bins[:, 0] + rng.standard_normal(2000), 12, 20)
+    leaf_rows = np.bincount(tree.nodes_of(bins))
+    assert leaf_rows[leaf_rows > 0].min() >= 20 and min(summed) >= 40
+
+
+@pytest.mark.parametrize("rows, blocks", [(0, 1), (30_000, 1), (240_000, 8), (1_000_000, 16), (1 << 24, 128)])
+def test_tables_of_middling_size_are_shared_by_several_tasks(rows, blocks):
+    assert tree_growth._number_of_blocks(rows) == blocks
